@@ -53,7 +53,7 @@ def has_cell(row: Column, stat: str) -> Column:
 def cell_text(row: Column, stat: str) -> Column:
     """Text of the ``data-stat=stat`` cell with inner tags removed; '' when absent."""
     pattern = f'(?s)<t[dh][^>]*data-stat="{stat}"[^>]*>(.*?)</t[dh]>'
-    return F.regexp_replace(F.regexp_extract(row, F.lit(pattern), 1), F.lit(TAG), F.lit(""))
+    return F.regexp_replace(F.regexp_extract(row, pattern, 1), F.lit(TAG), F.lit(""))
 
 
 def cell_int(row: Column, stat: str) -> Column:
@@ -75,4 +75,4 @@ def anchors(html: Column) -> Column:
 
 def url_path(url: Column) -> Column:
     """Path part of an absolute URL (``/a/b`` of ``https://host/a/b``)."""
-    return F.regexp_extract(url, F.lit(r"^[a-zA-Z]+://[^/]+(/[^?#]*)"), 1)
+    return F.regexp_extract(url, r"^[a-zA-Z]+://[^/]+(/[^?#]*)", 1)

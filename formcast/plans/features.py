@@ -181,3 +181,81 @@ SELECT element, fixture, lead(total_points, 1, 0) OVER (PARTITION BY element
   ORDER BY season, gw, kickoff_time, fixture) AS next_points
 FROM clean
 """
+
+
+def category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categorical panel columns as model codes: ordered position code, club label
+    codes (one dictionary for team and opponent) and the home indicator."""
+    from formcast.operators.encoding import POSITION_DOMAIN, encode_labels, label_dictionary, ordered_code
+
+    p = panel(spark, data_dir)
+    clubs = label_dictionary(p, ["team", "opponent_team"])
+    coded = encode_labels(encode_labels(p, clubs, "team", "team_code"), clubs, "opponent_team", "opp_code")
+    return coded.select(*PANEL_KEY, ordered_code(F.col("position"), POSITION_DOMAIN).alias("pos_code"),
+                        "team_code", "opp_code", F.col("was_home").cast("int").alias("home_1"))
+
+
+# Category codes, in SQL.
+CATEGORY_ENCODING_SQL = f"""
+WITH {CLEAN_PANEL_SQL},
+n AS (SELECT name, CAST(row_number() OVER (ORDER BY name) - 1 AS INTEGER) AS code FROM (
+        SELECT team AS name FROM clean UNION SELECT opponent_team FROM clean))
+SELECT c.element, c.fixture, CAST(CASE WHEN c.position IN (1, 2, 3, 4) THEN c.position - 1 END AS INTEGER) AS pos_code,
+  t.code AS team_code, o.code AS opp_code, CAST(c.was_home AS INTEGER) AS home_1
+FROM clean c LEFT JOIN n t ON t.name = c.team LEFT JOIN n o ON o.name = c.opponent_team
+"""
+
+SCALED = ("minutes", "total_points", "value")
+
+
+def standardize_features(spark: SparkSession, data_dir: str, season: str = "2122", gw: int = 30,
+                         length: int = 6) -> DataFrame:
+    """Continuous features standardised with the training rows' mean and deviation only."""
+    from formcast.operators.encoding import fit_standardizer, standardize
+
+    split = _split(panel(spark, data_dir), season, gw, length)
+    stats = fit_standardizer(split.filter(F.col("split") == "train"), list(SCALED))
+    return standardize(split, stats).select(*PANEL_KEY, *[f"z_{c}" for c in SCALED])
+
+
+def _standardize_sql() -> str:
+    z = []
+    for c in SCALED:
+        z.append(f"CASE WHEN s.s_{c} = 0 THEN NULL ELSE (x.{c} - s.m_{c}) / s.s_{c} END AS z_{c}")
+    stats = ", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in SCALED)
+    return f"""
+WITH {CLEAN_PANEL_SQL},
+x AS (SELECT *, CASE WHEN season < '2122' OR (season = '2122' AND gw < 30) THEN 'train' ELSE 'valid' END AS split
+      FROM clean WHERE season < '2122' OR (season = '2122' AND gw BETWEEN 1 AND 35)),
+s AS (SELECT {stats} FROM x WHERE split = 'train')
+SELECT x.element, x.fixture, {', '.join(z)} FROM x, s
+"""
+
+
+# Training-only standardisation, in SQL.
+STANDARDIZE_FEATURES_SQL = _standardize_sql()
+
+SPEARMAN_FEATURES = ("minutes_last_1", "total_points_last_1", "minutes_last_3", "total_points_last_3",
+                     "minutes_last_all", "total_points_last_all")
+
+
+def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman rank correlation of every pair of lag features, and 1 - rho as distance.
+
+    Ranks (ties averaged) are computed by Spark's distributed sort inside
+    ``pyspark.ml.stat.Correlation``; only the small matrix returns to the driver.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    lagged = with_player_lags(panel(spark, data_dir), ("minutes", "total_points"), (1, 3, ALL), rate_of=None)
+    feats = list(SPEARMAN_FEATURES)
+    rows = lagged.select(*feats).dropna()
+    vec = VectorAssembler(inputCols=feats, outputCol="v").transform(rows).select("v")
+    matrix = Correlation.corr(vec, "v", "spearman").first()[0].toArray()
+    out = []
+    for i, a in enumerate(feats):
+        for j, b in enumerate(feats):
+            rho = round(float(matrix[i][j]), 4)
+            out.append((a, b, rho, 1.0 - rho))
+    return spark.createDataFrame(out, "a string, b string, rho double, distance double")
