@@ -31,7 +31,7 @@ def count_comment_markers(html: Column) -> Column:
 
 def nth_tbody(html: Column, n: int = 0) -> Column:
     """Inner markup of the n-th ``<tbody>`` (0-based); null when the page has fewer."""
-    return F.element_at(F.regexp_extract_all(html, F.lit(TBODY), 1), n + 1)
+    return F.try_element_at(F.regexp_extract_all(html, F.lit(TBODY), 1), F.lit(n + 1))
 
 
 def rows_before_nth_tbody(html: Column, n: int = 0) -> Column:
