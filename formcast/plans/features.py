@@ -259,3 +259,31 @@ def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
             rho = round(float(matrix[i][j]), 4)
             out.append((a, b, rho, 1.0 - rho))
     return spark.createDataFrame(out, "a string, b string, rho double, distance double")
+
+
+# Frozen lags of origin (2122, 10), in SQL.
+FROZEN_LAGS_SQL = f"""
+WITH {CLEAN_PANEL_SQL},
+l AS (SELECT *,
+  CASE WHEN total_points IS NULL THEN NULL ELSE coalesce(sum(total_points) OVER (w ROWS BETWEEN 1 PRECEDING AND 1 PRECEDING), 0) END AS points_last_1,
+  CASE WHEN total_points IS NULL THEN NULL ELSE coalesce(sum(total_points) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) END AS points_last_all,
+  CASE WHEN minutes IS NULL THEN NULL ELSE coalesce(sum(minutes) OVER (w ROWS BETWEEN 1 PRECEDING AND 1 PRECEDING), 0) END AS minutes_last_1
+  FROM clean WINDOW w AS (PARTITION BY element ORDER BY season, gw, kickoff_time, fixture)),
+f AS (SELECT element, points_last_1, points_last_all, minutes_last_1 FROM (
+  SELECT *, row_number() OVER (PARTITION BY element ORDER BY kickoff_time, fixture) AS rn
+  FROM l WHERE season = '2122' AND gw >= 10) WHERE rn = 1)
+SELECT element, fixture, false AS is_valid, total_points, points_last_1, points_last_all, minutes_last_1
+FROM l WHERE season < '2122' OR (season = '2122' AND gw < 10)
+UNION ALL
+SELECT l.element, l.fixture, true, l.total_points, f.points_last_1, f.points_last_all, f.minutes_last_1
+FROM l LEFT JOIN f USING (element) WHERE l.season = '2122' AND l.gw BETWEEN 10 AND 15
+"""
+
+# Each player's matches as an ordered list of records, in SQL.
+PLAYER_SEQUENCE_SQL = f"""
+WITH {CLEAN_PANEL_SQL}
+SELECT element, CAST(count(*) AS INTEGER) AS n,
+  list({{'season': season, 'gw': gw, 'fixture': fixture, 'minutes': minutes, 'total_points': total_points, 'xg': xg}}
+       ORDER BY season, gw, kickoff_time, fixture) AS matches
+FROM clean GROUP BY element
+"""

@@ -146,3 +146,24 @@ def fixture_numbering(spark: SparkSession, data_dir: str, season: str = CURRENT_
            .join(rel.select(F.col("club_name").alias("home"), F.col("rel_value").alias("rel_home")), "home", "left")
            .join(rel.select(F.col("club_name").alias("away"), F.col("rel_value").alias("rel_away")), "away", "left"))
     return out.select("fixture_id", "match_no", "home", "away", "rel_home", "rel_away")
+
+
+# Remaining fixtures numbered in calendar order, in SQL.
+FIXTURE_NUMBERING_SQL = """
+WITH f AS (SELECT * FROM fixture_list WHERE season = '2223' AND NOT finished),
+d AS (SELECT DISTINCT name, trim(value_text) AS value_text, season FROM club_values WHERE season = '2223'),
+v AS (SELECT name, CAST(replace(regexp_extract(lower(value_text), '([0-9]+([.,][0-9]+)?)', 1), ',', '.') AS DOUBLE)
+        * CASE WHEN regexp_matches(lower(value_text), 'bn\\s*$') THEN 1000.0
+               WHEN regexp_matches(lower(value_text), 'm\\s*$') THEN 1.0 END AS value_m FROM d),
+r AS (SELECT *, value_m / avg(value_m) OVER () AS rel_value FROM v),
+m AS (SELECT season, source_name, target_name FROM (
+  SELECT *, row_number() OVER (PARTITION BY kind, season, source_name
+    ORDER BY entered_at DESC, target_name DESC) AS rn FROM name_links WHERE kind = 'team') WHERE rn = 1),
+cv AS (SELECT coalesce(s.target_name, a.target_name, r.name) AS club, avg(r.rel_value) AS rel
+       FROM r LEFT JOIN m s ON s.season = '2223' AND s.source_name = r.name
+       LEFT JOIN m a ON a.season IS NULL AND a.source_name = r.name GROUP BY ALL)
+SELECT f.fixture_id, CAST(row_number() OVER (ORDER BY f.event NULLS LAST, f.kickoff_time NULLS LAST, f.fixture_id) - 1
+  AS BIGINT) AS match_no, h.name AS home, a.name AS away, ch.rel AS rel_home, ca.rel AS rel_away
+FROM f LEFT JOIN clubs h ON h.club_code = f.team_h LEFT JOIN clubs a ON a.club_code = f.team_a
+LEFT JOIN cv ch ON ch.club = h.name LEFT JOIN cv ca ON ca.club = a.name
+"""

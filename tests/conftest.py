@@ -64,6 +64,8 @@ def duckdb_rows(data_dir: str, sql: str):
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
