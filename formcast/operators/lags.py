@@ -90,6 +90,67 @@ def with_mirror(team_rows: DataFrame, columns: list[str], names: dict[str, str])
     return team_rows.select("*", *out)
 
 
+def team_prefix(totals: DataFrame) -> DataFrame:
+    """Each team match with its 1-based position ``idx`` in the team's history and
+    inclusive prefix sums: ``_P`` of points, ``_C`` of conceded (nulls as 0) and
+    ``_N`` of non-null conceded.
+
+    No window spans a whole team: positions and prefixes are computed within
+    (team, season, round) chunks and shifted by per-chunk offsets taken from
+    the chunk table, which has at most one row per round per team.  A club
+    holding a large share of all rows therefore never lands in one task.
+    """
+    chunk = ["team", "season", "gw"]
+    within = Window.partitionBy(*chunk).orderBy("kickoff_time", "opponent_team")
+    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    conceded0 = F.coalesce(F.col("conceded"), F.lit(0))
+    local = totals.select(
+        "*", F.row_number().over(within).alias("_r"),
+        F.sum("points").over(upto).alias("_lp"), F.sum(conceded0).over(upto).alias("_lc"),
+        F.count("conceded").over(upto).alias("_ln"))
+    chunks = totals.groupBy(*chunk).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("points").alias("_sp"), F.sum(conceded0).alias("_sc"),
+        F.count("conceded").alias("_sn"))
+    before = Window.partitionBy("team").orderBy("season", "gw").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunks.select(*chunk, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_o{c}")
+                                      for c in ("_n", "_sp", "_sc", "_sn")])
+    joined = local.join(offsets, chunk)
+    return joined.select(
+        *[c for c in totals.columns],
+        (F.col("_o_n") + F.col("_r")).alias("idx"), (F.col("_o_sp") + F.col("_lp")).alias("_P"),
+        (F.col("_o_sc") + F.col("_lc")).alias("_C"), (F.col("_o_sn") + F.col("_ln")).alias("_N"))
+
+
+def form_before(prefix: DataFrame, targets: DataFrame, lags=TEAM_LAGS) -> DataFrame:
+    """Team form before match number ``_pos`` of each (team, _pos) target.
+
+    Sums over the previous k matches are differences of prefix sums, looked
+    up by an equi-join on (team, position); the join key includes the
+    position, so it is free of team skew.
+    """
+    ks = [k for k in lags if k != ALL]
+    wanted = targets.select("team", "_pos").distinct()
+    probes = wanted.select("team", "_pos", F.explode(F.array(
+        F.struct(F.lit(0).alias("k"), (F.col("_pos") - 1).alias("at")),
+        *[F.struct(F.lit(int(k)).alias("k"), (F.col("_pos") - 1 - int(k)).alias("at")) for k in ks])).alias("_q"))
+    pre = prefix.select("team", F.col("idx").alias("at"), "_P", "_C", "_N")
+    looked = probes.select("team", "_pos", "_q.k", "_q.at").join(pre, ["team", "at"], "left")
+    z = lambda c: F.coalesce(F.col(c), F.lit(0))
+    vals = looked.groupBy("team", "_pos").agg(*[
+        F.max(F.when(F.col("k") == k, z(c))).alias(f"{c}{k}") for k in [0, *ks] for c in ("_P", "_C", "_N")])
+    cols = {}
+    prior = F.col("_pos") - 1
+    for k in lags:
+        if k == ALL:
+            cols[f"team_pg_last_{k}"] = safe_div(F.col("_P0"), prior)
+            cols[f"conceded_pg_last_{k}"] = safe_div(F.col("_C0"), prior)
+        else:
+            cols[f"team_pg_last_{k}"] = safe_div(F.col("_P0") - F.col(f"_P{k}"), F.least(prior, F.lit(int(k))))
+            cols[f"conceded_pg_last_{k}"] = safe_div(F.col("_C0") - F.col(f"_C{k}"), F.col("_N0") - F.col(f"_N{k}"))
+    form = vals.select("team", "_pos", *[c.alias(n) for n, c in cols.items()])
+    return targets.join(form, ["team", "_pos"], "left")
+
+
 def team_lag_table(panel: DataFrame, lags=TEAM_LAGS) -> DataFrame:
     """Team form per match: prior per-game points scored and conceded.
 
@@ -98,19 +159,11 @@ def team_lag_table(panel: DataFrame, lags=TEAM_LAGS) -> DataFrame:
     number of previous matches (rows), null for the first match.  Each row
     also carries the opponent's values for the same match as ``opp_*``.
     """
-    spec = Window.partitionBy("team").orderBy(*TEAM_ORDER)
-    totals = team_match_totals(panel)
-    lag_cols = {}
-    for k in lags:
-        for src, name in (("points", "team"), ("conceded", "conceded")):
-            s = F.sum(src).over(spec.rowsBetween(Window.unboundedPreceding if k == ALL else -int(k), -1))
-            if k == ALL:
-                den = F.row_number().over(spec) - 1
-            else:
-                den = prior_count(F.col(src), spec, k)
-            lag_cols[f"{name}_pg_last_{k}"] = safe_div(s, den)
-    team = totals.select(*MATCH_KEY, *[c.alias(n) for n, c in lag_cols.items()])
-    names = list(lag_cols)
+    prefix = team_prefix(team_match_totals(panel))
+    targets = prefix.select(*MATCH_KEY, F.col("idx").alias("_pos"))
+    team = form_before(prefix, targets, lags).drop("_pos")
+    names = team_lag_names(lags, opponent=False)
+    team = team.select(*MATCH_KEY, *names)
     return with_mirror(team, names, {n: f"opp_{n}" for n in names})
 
 

@@ -33,21 +33,31 @@ def _type_name(dt: T.DataType) -> str:
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: declared type, row count, non-null count and exact distinct count.
 
-    One pass: all counts are aggregates of a single ``agg``; Spark plans the
-    distinct counts with one Expand and partial aggregation.
+    Each row is unpivoted to narrow (column index, value text) pairs, counted
+    per distinct pair with map-side partial aggregation, then summarised per
+    column.  This moves two narrow columns through the shuffle instead of the
+    wide rows that one distinct count per column would expand to.  Values are
+    compared as text; doubles are first normalised so that -0.0 equals 0.0.
     """
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, c in enumerate(rows.columns):
-        aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_nd{i}"))
-    wide = rows.agg(*aggs)
-    entries = [
-        F.struct(F.lit(c).alias("column"), F.lit(_type_name(rows.schema[c].dataType)).alias("data_type"),
-                 F.col("_n").alias("n_rows"), F.col(f"_nn{i}").alias("n_nonnull"),
-                 F.col(f"_nd{i}").alias("n_distinct"))
-        for i, c in enumerate(rows.columns)
-    ]
-    return wide.select(F.inline(F.array(*entries)))
+    names = rows.columns
+    pairs = []
+    for i, c in enumerate(names):
+        col = F.col(c)
+        if isinstance(rows.schema[c].dataType, (T.DoubleType, T.FloatType)):
+            col = F.when(col == 0, F.lit(0.0)).otherwise(col)
+        pairs.append(F.struct(F.lit(i).alias("i"), col.cast("string").alias("v")))
+    per_value = rows.select(F.inline(F.array(*pairs))).groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
+    per_col = per_value.groupBy("i").agg(
+        F.sum("n").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("v").isNotNull(), F.col("n"))), F.lit(0)).alias("n_nonnull"),
+        F.count("v").alias("n_distinct"))
+    meta = [F.struct(F.lit(i).alias("i"), F.lit(c).alias("column"),
+                     F.lit(_type_name(rows.schema[c].dataType)).alias("data_type")) for i, c in enumerate(names)]
+    catalog = rows.sparkSession.range(1).select(F.inline(F.array(*meta)))
+    return catalog.join(per_col, "i", "left").select(
+        "column", "data_type", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce("n_nonnull", F.lit(0)).cast("bigint").alias("n_nonnull"),
+        F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"))
 
 
 def null_count(c: str):
