@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from formcast.functions.columns import ALL, per_90, prior_count, prior_sum, safe_div, sum0
 from formcast.operators.panel import PLAYER_ORDER, TEAM_ORDER, player_window
+from formcast.session import shared_dir
 
 PLAYER_LAGS = (1, 2, 3, 5, 10, 20, ALL)
 TEAM_LAGS = (3, 5, 10, 20, ALL)
@@ -90,6 +91,17 @@ def with_mirror(team_rows: DataFrame, columns: list[str], names: dict[str, str])
     return team_rows.select("*", *out)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the files.
+
+    Used for the small team tables that several later steps read: they are
+    computed once instead of once per consumer, and the cut lineage keeps task
+    descriptions small and recovery after executor loss short.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def team_prefix(totals: DataFrame) -> DataFrame:
     """Each team match with its 1-based position ``idx`` in the team's history and
     inclusive prefix sums: ``_P`` of points, ``_C`` of conceded (nulls as 0) and
@@ -115,10 +127,10 @@ def team_prefix(totals: DataFrame) -> DataFrame:
     offsets = chunks.select(*chunk, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_o{c}")
                                       for c in ("_n", "_sp", "_sc", "_sn")])
     joined = local.join(offsets, chunk)
-    return joined.select(
+    return materialize(joined.select(
         *[c for c in totals.columns],
         (F.col("_o_n") + F.col("_r")).alias("idx"), (F.col("_o_sp") + F.col("_lp")).alias("_P"),
-        (F.col("_o_sc") + F.col("_lc")).alias("_C"), (F.col("_o_sn") + F.col("_ln")).alias("_N"))
+        (F.col("_o_sc") + F.col("_lc")).alias("_C"), (F.col("_o_sn") + F.col("_ln")).alias("_N")))
 
 
 def form_before(prefix: DataFrame, targets: DataFrame, lags=TEAM_LAGS) -> DataFrame:
@@ -159,7 +171,7 @@ def team_lag_table(panel: DataFrame, lags=TEAM_LAGS) -> DataFrame:
     number of previous matches (rows), null for the first match.  Each row
     also carries the opponent's values for the same match as ``opp_*``.
     """
-    prefix = team_prefix(team_match_totals(panel))
+    prefix = team_prefix(materialize(team_match_totals(panel)))
     targets = prefix.select(*MATCH_KEY, F.col("idx").alias("_pos"))
     team = form_before(prefix, targets, lags).drop("_pos")
     names = team_lag_names(lags, opponent=False)
