@@ -14,7 +14,7 @@ from formcast.operators.baseline import LEAGUE_RATE, origin_rows, predict_rows,
 from formcast.operators.encoding import label_dictionary, ordered_code
 from formcast.operators.fixtures import number_in_calendar
 from formcast.operators.lags import team_lag_table, team_match_totals, with_player_lags
-from formcast.operators.names import best_match, effective_map, map_for_season, similarity
+from formcast.operators.names import best_match, effective_map, grid_pairs, map_for_season, similarity
 from formcast.operators.panel import clean_panel
 from formcast.operators.quality import column_profile, duplicate_key_groups
 from formcast.operators.sequences import last_windows, sliding_windows
@@ -176,7 +176,8 @@ def levenshtein(a, b):
     return prev[-1]
 
 
-def test_best_match_equals_brute_force(spark):
+@pytest.mark.parametrize("direct_pairs", [0, 10_000])
+def test_best_match_equals_brute_force(spark, direct_pairs):
     # Invented names for the test: spelling variants, case changes, short names and ties.
     queries = [("s1", "Jon Smith"), ("s1", "JOHN SMITH"), ("s1", "Ann Lee "), ("s1", "Zé"),
                ("s1", "Müller Tom"), ("s2", "Ab"), ("s2", "Xavier Quint")]
@@ -184,7 +185,8 @@ def test_best_match_equals_brute_force(spark):
              ("s1", "Tom Muller"), ("s1", "Zoe"), ("s2", "Ac"), ("s2", "Ad"), ("s3", "Nobody")]
     q = spark.createDataFrame(queries, "season string, player string")
     c = spark.createDataFrame(cands, "season string, full_name string")
-    got = {(r.season, r.player): (r.best, r.score) for r in best_match(q, c, ["season"], "player", "full_name").collect()}
+    got = {(r.season, r.player): (r.best, r.score) for r in best_match(q, c, ["season"], "player", "full_name",
+                                                                             direct_pairs=direct_pairs).collect()}
     for s, name in queries:
         pool = [n for cs, n in cands if cs == s]
         scored = [(1 - levenshtein(name, n) / max(len(name), len(n)), n) for n in pool]
@@ -246,3 +248,11 @@ def test_encodings(spark):
     assert d == {"a": 0, "b": 1, "c": 2, "z": 3}
     codes = [r.c for r in df.select(ordered_code(F.col("position"), (1, 2, 3, 4)).alias("c")).collect()]
     assert codes == [0, None, 3]
+
+
+def test_grid_pairs_is_the_scoped_cross_product(spark):
+    left = spark.createDataFrame([(s, f"q{i}") for s in ("a", "b") for i in range(7)], "k string, x string")
+    right = spark.createDataFrame([(s, f"c{i}") for s in ("a", "b", "c") for i in range(5)], "k string, y string")
+    got = sorted(tuple(r) for r in grid_pairs(left, right, ["k"], 14, 15, chunk=3).collect())
+    expected = sorted((s, f"q{i}", f"c{j}") for s in ("a", "b") for i in range(7) for j in range(5))
+    assert got == expected
