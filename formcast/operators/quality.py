@@ -30,27 +30,44 @@ def _type_name(dt: T.DataType) -> str:
     return dt.simpleString()
 
 
+def _typed_slot(col, dt: T.DataType):
+    """The value in one of three typed slots (whole number, double, text), others null.
+
+    Grouping on native types avoids formatting every value as text; doubles
+    are grouped as doubles (Spark's grouping treats -0.0 as 0.0 and all NaNs
+    as one value).
+    """
+    if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType, T.DateType)):
+        whole = F.unix_date(col).cast("bigint") if isinstance(dt, T.DateType) else col.cast("bigint")
+        return whole, F.lit(None).cast("double"), F.lit(None).cast("string")
+    if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(col.cast("timestamp")), F.lit(None).cast("double"), F.lit(None).cast("string")
+    if isinstance(dt, (T.DoubleType, T.FloatType)):
+        return F.lit(None).cast("bigint"), col.cast("double"), F.lit(None).cast("string")
+    return F.lit(None).cast("bigint"), F.lit(None).cast("double"), col.cast("string")
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: declared type, row count, non-null count and exact distinct count.
 
-    Each row is unpivoted to narrow (column index, value text) pairs, counted
-    per distinct pair with map-side partial aggregation, then summarised per
-    column.  This moves two narrow columns through the shuffle instead of the
-    wide rows that one distinct count per column would expand to.  Values are
-    compared as text; doubles are first normalised so that -0.0 equals 0.0.
+    Each row is unpivoted to narrow (column index, typed value) records,
+    counted per distinct record with map-side partial aggregation, then
+    summarised per column.  This moves a few narrow columns through the
+    shuffle instead of the wide rows that one distinct count per column would
+    expand to, and a value repeated in many rows is reduced before it shuffles.
     """
     names = rows.columns
     pairs = []
     for i, c in enumerate(names):
-        col = F.col(c)
-        if isinstance(rows.schema[c].dataType, (T.DoubleType, T.FloatType)):
-            col = F.when(col == 0, F.lit(0.0)).otherwise(col)
-        pairs.append(F.struct(F.lit(i).alias("i"), col.cast("string").alias("v")))
-    per_value = rows.select(F.inline(F.array(*pairs))).groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
+        slots = _typed_slot(F.col(c), rows.schema[c].dataType)
+        pairs.append(F.struct(F.lit(i).alias("i"), slots[0].alias("l"), slots[1].alias("d"), slots[2].alias("s")))
+    present = F.col("l").isNotNull() | F.col("d").isNotNull() | F.col("s").isNotNull()
+    per_value = rows.select(F.inline(F.array(*pairs))).groupBy("i", "l", "d", "s").agg(
+        F.count(F.lit(1)).alias("n"))
     per_col = per_value.groupBy("i").agg(
         F.sum("n").alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col("v").isNotNull(), F.col("n"))), F.lit(0)).alias("n_nonnull"),
-        F.count("v").alias("n_distinct"))
+        F.coalesce(F.sum(F.when(present, F.col("n"))), F.lit(0)).alias("n_nonnull"),
+        F.count_if(present).alias("n_distinct"))
     meta = [F.struct(F.lit(i).alias("i"), F.lit(c).alias("column"),
                      F.lit(_type_name(rows.schema[c].dataType)).alias("data_type")) for i, c in enumerate(names)]
     catalog = rows.sparkSession.range(1).select(F.inline(F.array(*meta)))

@@ -187,3 +187,8 @@ def test_column_profile_counts(spark, sf001):
     assert (prof["minutes"].n_rows, prof["minutes"].n_nonnull, prof["minutes"].n_distinct) == (n, nn, nd)
     assert prof["loaded_at"].n_distinct == nl and prof["loaded_at"].data_type == "timestamp"
     assert len(prof) == 40
+    names = list(prof)
+    counts = ", ".join(f'count("{c}"), count(DISTINCT "{c}")' for c in names)
+    _, exact = duckdb_rows(sf001, f"SELECT {counts} FROM gw_rows")
+    for i, c in enumerate(names):
+        assert (prof[c].n_rows, prof[c].n_nonnull, prof[c].n_distinct) == (n, exact[0][2 * i], exact[0][2 * i + 1]), c

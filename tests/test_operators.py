@@ -242,6 +242,19 @@ def test_duplicate_groups_and_profile(spark):
     assert prof["element"].data_type == "bigint"
 
 
+def test_profile_odd_values(spark):
+    nan = float("nan")
+    rows = [(0.0, True, dt.date(2020, 1, 1), dt.datetime(2020, 1, 1, 12)),
+            (-0.0, False, dt.date(2020, 1, 1), dt.datetime(2020, 1, 1, 12)),
+            (nan, None, None, dt.datetime(2021, 5, 1)),
+            (nan, True, dt.date(1969, 12, 31), None),
+            (None, None, None, None)]
+    df = spark.createDataFrame(rows, "d double, b boolean, day date, ts timestamp_ntz")
+    prof = {r.column: (r.data_type, r.n_rows, r.n_nonnull, r.n_distinct) for r in column_profile(df).collect()}
+    assert prof == {"d": ("double", 5, 4, 2), "b": ("boolean", 5, 3, 2), "day": ("date", 5, 3, 2),
+                    "ts": ("timestamp", 5, 3, 2)}
+
+
 def test_encodings(spark):
     df = spark.createDataFrame([("b", "a", 1), ("c", "b", 5), ("a", "z", 4)], "team string, opp string, position int")
     d = {r.label: r.code for r in label_dictionary(df, ["team", "opp"]).collect()}
