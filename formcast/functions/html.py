@@ -17,6 +17,7 @@ TR = r"(?s)<tr(?:\s[^>]*)?>(.*?)</tr>"
 TR_OPEN = r"<tr(?:\s[^>]*)?>"
 ANCHOR = r'(?s)<a href="([^"]*)">(.*?)</a>'
 TAG = r"<[^>]*>"
+CELL = r"(?s)<t[dh](?:\s[^>]*)?>(.*?)</t[dh]>"
 
 
 def strip_comment_markers(html: Column) -> Column:
@@ -76,3 +77,27 @@ def anchors(html: Column) -> Column:
 def url_path(url: Column) -> Column:
     """Path part of an absolute URL (``/a/b`` of ``https://host/a/b``)."""
     return F.regexp_extract(url, r"^[a-zA-Z]+://[^/]+(/[^?#]*)", 1)
+
+
+def cells(row: Column) -> Column:
+    """Texts of a row's cells in order, inner tags removed and trimmed."""
+    return F.transform(F.regexp_extract_all(row, F.lit(CELL), 1),
+                       lambda c: F.trim(F.regexp_replace(c, F.lit(TAG), F.lit(""))))
+
+
+def value_table(html: Column, header_row: int, first_row: int, last_row: int, width: int) -> Column:
+    """A fixed-width table addressed by row positions, as an array of records.
+
+    Positions are 0-based among all ``<tr>`` rows of the page.  The header
+    row's cell texts name the fields; rows ``first_row..last_row`` are the
+    data, and the table ends before the first of them whose cell count is not
+    ``width`` (markup of another table).  Each record maps field name to cell
+    text; numbers are read per field with ``try_cast``, since a column holds
+    one type.  Null when the page has no header row at that position.
+    """
+    rows = F.regexp_extract_all(html, F.lit(TR), 1)
+    header = cells(F.try_element_at(rows, F.lit(header_row + 1)))
+    body = F.transform(F.slice(rows, first_row + 1, last_row - first_row + 1), cells)
+    stop = F.array_position(F.transform(body, lambda c: F.size(c) == F.lit(width)), F.lit(False))
+    kept = F.when(stop == 0, body).otherwise(F.slice(body, F.lit(1), stop - F.lit(1)))
+    return F.when(header.isNotNull(), F.transform(kept, lambda c: F.map_from_arrays(header, c)))

@@ -79,3 +79,17 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def null_count(c: str):
     return F.count_if(F.col(c).isNull())
+
+
+def patch_rows(rows: DataFrame, corrections: DataFrame, key: list[str]) -> DataFrame:
+    """Apply hand-kept corrections addressed by a natural key.
+
+    ``corrections`` holds the key columns and new values for some other
+    columns of ``rows`` (null = keep).  One left join on the key, so no row is
+    added or lost as long as the corrections have one row per key.
+    """
+    fixed = [c for c in corrections.columns if c not in key]
+    patch = corrections.select(*key, *[F.col(c).alias(f"_new_{c}") for c in fixed])
+    joined = rows.join(patch, key, "left")
+    return joined.select(*[F.coalesce(F.col(f"_new_{c}"), F.col(c)).alias(c) if c in fixed else F.col(c)
+                           for c in rows.columns])

@@ -50,6 +50,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, latest_path: str, totals_
     touched = incoming.select(*PARTS).distinct()
     if path_exists(spark, latest_path):
         stored = read_stored(spark, latest_path, incoming.schema)
+        # At most one row per (season, round) of the calendar: a bounded broadcast.
         stored = stored.join(F.broadcast(touched), PARTS, "left_semi")
         merged = latest_rows(stored.unionByName(incoming))
     else:

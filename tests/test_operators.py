@@ -16,7 +16,7 @@ from formcast.operators.fixtures import number_in_calendar
 from formcast.operators.lags import team_lag_table, team_match_totals, with_player_lags
 from formcast.operators.names import best_match, effective_map, grid_pairs, map_for_season, similarity
 from formcast.operators.panel import clean_panel
-from formcast.operators.quality import column_profile, duplicate_key_groups
+from formcast.operators.quality import column_profile, duplicate_key_groups, patch_rows
 from formcast.operators.sequences import last_windows, sliding_windows
 
 PANEL_DDL = ("element bigint, fixture bigint, season string, gw int, kickoff_time string, team string, "
@@ -269,3 +269,31 @@ def test_grid_pairs_is_the_scoped_cross_product(spark):
     got = sorted(tuple(r) for r in grid_pairs(left, right, ["k"], 14, 15, chunk=3).collect())
     expected = sorted((s, f"q{i}", f"c{j}") for s in ("a", "b") for i in range(7) for j in range(5))
     assert got == expected
+
+
+def test_value_table_stops_at_other_markup(spark):
+    # Made-up page for the test: a 3-column value table followed by a row of another table.
+    page = ("<table><tr><th>Club</th><th>Squad</th><th>Value</th></tr>"
+            "<tr><td><a href='/c/1'>Alpha FC</a></td><td>25</td><td> €1,05bn </td></tr>"
+            "<tr><td>Beta Utd</td><td>x</td><td>€85.50m</td></tr>"
+            "<tr><td>only two</td><td>cells</td></tr>"
+            "<tr><td>Gamma</td><td>30</td><td>€9m</td></tr></table>")
+    df = spark.createDataFrame([(1, page), (2, "<p>no rows</p>")], "id int, html string")
+    out = {r.id: r.t for r in df.select("id", H.value_table(F.col("html"), 0, 1, 4, 3).alias("t")).collect()}
+    assert out[1] == [{"Club": "Alpha FC", "Squad": "25", "Value": "€1,05bn"},
+                      {"Club": "Beta Utd", "Squad": "x", "Value": "€85.50m"}]
+    assert out[2] is None
+    squads = df.filter("id = 1").select(F.inline(F.transform(
+        H.value_table(F.col("html"), 0, 1, 4, 3), lambda m: F.struct(m["Squad"].try_cast("int").alias("n"))))).collect()
+    assert [r.n for r in squads] == [25, None]
+
+
+def test_patch_rows_by_natural_key(spark):
+    rows = spark.createDataFrame([(1, "1920", "Danny Ward", 10), (2, "1920", "Danny Ward", 11),
+                                  (2, "2021", "Danny Ward", 12), (3, "1920", None, 13)],
+                                 "element bigint, season string, player string, value int")
+    fixes = spark.createDataFrame([(2, "1920", "Danny Ward 2", None)],
+                                  "element bigint, season string, player string, value int")
+    got = sorted(tuple(r) for r in patch_rows(rows, fixes, ["element", "season"]).collect())
+    assert got == [(1, "1920", "Danny Ward", 10), (2, "1920", "Danny Ward 2", 11),
+                   (2, "2021", "Danny Ward", 12), (3, "1920", None, 13)]
