@@ -170,10 +170,12 @@ def team_lag_table(panel: DataFrame, lags=TEAM_LAGS) -> DataFrame:
     value (null when none).  For ``all``: sum over all previous matches /
     number of previous matches (rows), null for the first match.  Each row
     also carries the opponent's values for the same match as ``opp_*``.
-    The team-match totals feed two consumers inside one plan (their exchange
-    is reused); the prefix table is written once to the checkpoint folder.
+    The team-match totals are written once to the checkpoint folder before
+    their two consumers (chunk prefixes and chunk offsets) read them: those
+    branches prune columns differently, so their exchanges are not reused and
+    the round rows would otherwise be de-duplicated and shuffled twice.
     """
-    prefix = team_prefix(team_match_totals(panel))
+    prefix = team_prefix(materialize(team_match_totals(panel)))
     targets = prefix.select(*MATCH_KEY, F.col("idx").alias("_pos"))
     team = form_before(prefix, targets, lags).drop("_pos")
     names = team_lag_names(lags, opponent=False)
