@@ -75,19 +75,15 @@ def origin_split(panel: DataFrame, season: str, gw: int, length: int) -> DataFra
     return panel.withColumn("split", split).filter(F.col("split").isNotNull())
 
 
-def freeze_at_origin(rows: DataFrame, season: str, gw: int, columns: list[str],
-                     order: tuple[str, ...] = ("kickoff_time", "fixture"),
-                     entity: str = "element") -> DataFrame:
-    """Per ``entity``, the values of ``columns`` on its first row of ``season`` with round >= ``gw``.
-
-    Returns one row per entity that has such a row.  The first row is taken by
-    ``order``; computing it as a window over the entity keeps the existing
-    partitioning by entity (no shuffle).
+def frozen_at_origin(columns: list[str], season: str, gw: int,
+                     order: tuple[str, ...] = ("kickoff_time", "fixture"), entity: str = "element") -> Column:
+    """Struct of ``columns`` on the entity's first row of ``season`` with round >= ``gw``.
+
+    The value is the same on every row of the entity (null when it has no
+    such row).  It is a window over the entity alone, so it reuses the
+    panel's partitioning by entity: no join and no extra shuffle.  The first
+    row is taken by ``order``; ``min_by`` skips rows outside the condition.
     """
-    spec = Window.partitionBy(entity).orderBy(*order)
-    later = rows.filter((F.col("season") == F.lit(season)) & (F.col("gw") >= F.lit(gw)))
-    return (
-        later.withColumn("_rn", F.row_number().over(spec))
-        .filter(F.col("_rn") == 1)
-        .select(entity, *columns)
-    )
+    at_origin = (F.col("season") == F.lit(season)) & (F.col("gw") >= F.lit(gw))
+    first = F.min_by(F.struct(*columns), F.when(at_origin, F.struct(*order)))
+    return first.over(Window.partitionBy(entity))

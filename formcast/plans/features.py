@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.functions.columns import ALL
@@ -10,7 +10,7 @@ from formcast.operators.lags import (
     PLAYER_LAGS, TEAM_LAGS, player_lag_columns, team_lag_names, team_match_totals as _team_totals,
     with_player_lags, with_team_lags,
 )
-from formcast.operators.panel import PANEL_KEY, before_origin, freeze_at_origin, in_horizon, origin_split as _split
+from formcast.operators.panel import PANEL_KEY, before_origin, frozen_at_origin, in_horizon, origin_split as _split
 from formcast.operators.sequences import match_number as _match_number, next_value
 from formcast.functions.text import match_key
 from formcast.plans.common import CLEAN_PANEL_SQL, panel
@@ -120,18 +120,11 @@ def frozen_lags(spark: SparkSession, data_dir: str, season: str = FROZEN_SEASON,
         cols["minutes_last_1"].alias("minutes_last_1"),
     )
     lag_names = ["points_last_1", "points_last_all", "minutes_last_1"]
-    frozen = freeze_at_origin(lagged, season, gw, lag_names).select(
-        "element", *[F.col(c).alias(f"f_{c}") for c in lag_names])
-    train = lagged.filter(before_origin(season, gw)).select(
-        *PANEL_KEY, F.lit(False).alias("is_valid"), "total_points", *lag_names)
-    valid = (
-        lagged.filter(in_horizon(season, gw, length))
-        .select(*PANEL_KEY, "total_points")
-        .join(frozen, "element", "left")
-        .select(*PANEL_KEY, F.lit(True).alias("is_valid"), "total_points",
-                *[F.col(f"f_{c}").alias(c) for c in lag_names])
-    )
-    return train.unionByName(valid)
+    rows = lagged.select("*", frozen_at_origin(lag_names, season, gw).alias("_f")).filter(
+        before_origin(season, gw) | in_horizon(season, gw, length))
+    is_valid = ~before_origin(season, gw)
+    return rows.select(*PANEL_KEY, is_valid.alias("is_valid"), "total_points",
+                       *[F.when(is_valid, F.col(f"_f.{c}")).otherwise(F.col(c)).alias(c) for c in lag_names])
 
 
 def origin_split(spark: SparkSession, data_dir: str, season: str = "2122", gw: int = 30,
@@ -187,9 +180,12 @@ def category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorical panel columns as model codes: ordered position code, club label
     codes (one dictionary for team and opponent) and the home indicator."""
     from formcast.operators.encoding import POSITION_DOMAIN, encode_labels, label_dictionary, ordered_code
+    from formcast.operators.lags import materialize
 
     p = panel(spark, data_dir)
-    clubs = label_dictionary(p, ["team", "opponent_team"])
+    # One row per club, written once and read by both lookups, so the panel
+    # is not rebuilt for each of them.
+    clubs = materialize(label_dictionary(p, ["team", "opponent_team"]))
     coded = encode_labels(encode_labels(p, clubs, "team", "team_code"), clubs, "opponent_team", "opp_code")
     return coded.select(*PANEL_KEY, ordered_code(F.col("position"), POSITION_DOMAIN).alias("pos_code"),
                         "team_code", "opp_code", F.col("was_home").cast("int").alias("home_1"))

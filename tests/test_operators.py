@@ -297,3 +297,18 @@ def test_patch_rows_by_natural_key(spark):
     got = sorted(tuple(r) for r in patch_rows(rows, fixes, ["element", "season"]).collect())
     assert got == [(1, "1920", "Danny Ward", 10), (2, "1920", "Danny Ward 2", 11),
                    (2, "2021", "Danny Ward", 12), (3, "1920", None, 13)]
+
+
+def test_frozen_at_origin_takes_first_row_even_when_its_values_are_null(spark):
+    from formcast.operators.panel import frozen_at_origin
+    rows = [(1, "2122", 9, "2021-10-01T12:00:00Z", 10, 5), (1, "2122", 10, "2021-10-20T12:00:00Z", 12, None),
+            (1, "2122", 10, "2021-10-20T12:00:00Z", 11, None), (1, "2122", 11, "2021-10-27T12:00:00Z", 13, 7),
+            (2, "2122", 3, "2021-08-20T12:00:00Z", 20, 4), (3, "2021", 30, "2021-04-01T12:00:00Z", 30, 1),
+            (3, "2122", 12, "2021-11-01T12:00:00Z", 31, 2)]
+    df = spark.createDataFrame(rows, "element bigint, season string, gw int, kickoff_time string, "
+                                     "fixture bigint, x int")
+    out = df.select("element", "fixture", frozen_at_origin(["x", "fixture"], "2122", 10).alias("f")).collect()
+    got = {(r.element, r.fixture): (None if r.f is None else (r.f.x, r.f.fixture)) for r in out}
+    assert all(got[(1, f)] == (None, 11) for f in (10, 11, 12, 13))
+    assert got[(2, 20)] is None
+    assert got[(3, 30)] == (2, 31) and got[(3, 31)] == (2, 31)
