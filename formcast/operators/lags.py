@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from formcast.functions.columns import ALL, per_90, prior_count, prior_sum, safe_div, sum0
 from formcast.operators.panel import PLAYER_ORDER, TEAM_ORDER, player_window
-from formcast.session import shared_dir
+from formcast.session import materialize
 
 PLAYER_LAGS = (1, 2, 3, 5, 10, 20, ALL)
 TEAM_LAGS = (3, 5, 10, 20, ALL)
@@ -91,17 +91,6 @@ def with_mirror(team_rows: DataFrame, columns: list[str], names: dict[str, str])
     return team_rows.select("*", *out)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the files.
-
-    Used for the small team tables that several later steps read: they are
-    computed once instead of once per consumer, and the cut lineage keeps task
-    descriptions small and recovery after executor loss short.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def team_prefix(totals: DataFrame) -> DataFrame:
     """Each team match with its 1-based position ``idx`` in the team's history and
     inclusive prefix sums: ``_P`` of points, ``_C`` of conceded (nulls as 0) and

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formcast.session import materialize
+
 QGRAM = 3
 
 
@@ -113,8 +115,6 @@ def best_match(queries: DataFrame, candidates: DataFrame, scope: list[str], quer
     every candidate of its scope, again on the grid.  Ties go to the smaller
     candidate text.
     """
-    from formcast.operators.lags import materialize
-
     qs = materialize(queries.select(*scope, query_col).distinct())
     cs = materialize(candidates.select(*scope, F.col(cand_col).alias("_cand")).distinct())
     n_q, n_c = qs.count(), cs.count()

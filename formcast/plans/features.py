@@ -14,6 +14,7 @@ from formcast.operators.panel import PANEL_KEY, before_origin, frozen_at_origin,
 from formcast.operators.sequences import match_number as _match_number, next_value
 from formcast.functions.text import match_key
 from formcast.plans.common import CLEAN_PANEL_SQL, panel
+from formcast.session import materialize
 
 
 def player_lag_names(lags=PLAYER_LAGS) -> list[str]:
@@ -180,7 +181,6 @@ def category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorical panel columns as model codes: ordered position code, club label
     codes (one dictionary for team and opponent) and the home indicator."""
     from formcast.operators.encoding import POSITION_DOMAIN, encode_labels, label_dictionary, ordered_code
-    from formcast.operators.lags import materialize
 
     p = panel(spark, data_dir)
     # One row per club, written once and read by both lookups, so the panel

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from formcast.functions.columns import per_90, sum0
 from formcast.functions.text import crowd_flag
 from formcast.plans.common import CLEAN_PANEL_SQL, panel, rounds
+from formcast.session import materialize
 
 
 def points_per_90(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +59,10 @@ MARGIN = 20
 
 def top_scorers_above_mean(spark: SparkSession, data_dir: str, margin: float = MARGIN) -> DataFrame:
     """Players whose season points exceed the season mean of player totals by ``margin``."""
-    totals = panel(spark, data_dir).groupBy("element", "season").agg(
-        sum0(F.col("total_points")).cast("bigint").alias("total"))
+    # One row per (player, season), written once: the means and the filter
+    # both read it, instead of rebuilding the panel for each.
+    totals = materialize(panel(spark, data_dir).groupBy("element", "season").agg(
+        sum0(F.col("total_points")).cast("bigint").alias("total")))
     # One row per season: small, and broadcast by adaptive execution at run time.
     means = totals.groupBy("season").agg(F.avg("total").alias("season_mean"))
     return (totals.join(means, "season")

@@ -6,7 +6,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for text timestamps, adaptive execution for
 # runtime broadcast decisions, partition coalescing and skew-join splitting.
@@ -65,3 +65,15 @@ def source_tag(path: str) -> str:
 def storage_dir(spark: SparkSession, *parts: str) -> str:
     """Folder for tables written by jobs (stored panel, forecasts, reports, stream state)."""
     return "/".join([shared_dir(spark).rstrip("/"), "formcast", *parts])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the files.
+
+    Used for small tables that several later steps of one plan read (team
+    totals, player season totals, dictionaries, name lists): they are computed
+    once instead of once per consumer, and the cut lineage keeps task
+    descriptions small and recovery after executor loss short.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
