@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formcast.session import materialize
 
 QGRAM = 3
 
@@ -75,25 +74,16 @@ def unscored_bound(text: Column, q: int = QGRAM) -> Column:
     return F.when(m < q, F.lit(1.0)).otherwise(F.lit(1.0) - (m - F.lit(q - 1)) / (F.lit(float(q)) * m))
 
 
-# Queries x candidates up to this many pairs are scored directly (no blocking);
-# larger inputs are first blocked on shared q-grams.
-DIRECT_PAIRS = 20_000_000
-# Rows of each side in one cell of the pairing grid.
-GRID_CHUNK = 2_000
-
-
-def grid_pairs(left: DataFrame, right: DataFrame, scope: list[str], n_left: int, n_right: int,
-               chunk: int = GRID_CHUNK) -> DataFrame:
+def grid_pairs(left: DataFrame, right: DataFrame, scope: list[str], left_buckets: int,
+               right_buckets: int) -> DataFrame:
     """Every (left, right) pair sharing ``scope``, spread over a grid of tasks.
 
     A join on the scope alone would put all pairs of one scope into one task.
-    Instead each side is hashed into buckets of about ``chunk`` rows (from the
-    given row counts) and copied across the other side's buckets; the join key
-    (scope, left bucket, right bucket) then names one cell of at most about
-    ``chunk`` x ``chunk`` pairs, and cells are spread over the cluster.
+    Instead each side is hashed into its number of buckets and copied across
+    the other side's buckets; the join key (scope, left bucket, right bucket)
+    names one cell of the grid, and cells are spread over the cluster.
     """
-    bl = max(1, -(-n_left // chunk))
-    br = max(1, -(-n_right // chunk))
+    bl, br = max(1, left_buckets), max(1, right_buckets)
     lk = F.pmod(F.xxhash64(*left.columns), F.lit(bl))
     rk = F.pmod(F.xxhash64(*right.columns), F.lit(br))
     lx = left.select("*", lk.alias("_bl"), F.explode(F.sequence(F.lit(0), F.lit(br - 1))).alias("_br"))
@@ -102,31 +92,29 @@ def grid_pairs(left: DataFrame, right: DataFrame, scope: list[str], n_left: int,
 
 
 def best_match(queries: DataFrame, candidates: DataFrame, scope: list[str], query_col: str,
-               cand_col: str, q: int = QGRAM, direct_pairs: int = DIRECT_PAIRS) -> DataFrame:
+               cand_col: str, q: int = QGRAM, buckets: int | None = None) -> DataFrame:
     """Most similar candidate per query within the same scope (exact top-1).
 
-    Both distinct sides are written once to the shared checkpoint folder and
-    counted.  When queries x candidates is at most ``direct_pairs``, every
-    query is scored against its scope's candidates on the pairing grid.
-    Otherwise candidates are first scored only when they share a q-gram with
-    the query (a blocking join on (scope, gram)).  The result stays exact: a
-    candidate that shares no gram cannot score above :func:`unscored_bound`,
-    so a query whose blocked best does not beat that bound is compared with
-    every candidate of its scope, again on the grid.  Ties go to the smaller
-    candidate text.
+    Candidates are first scored only when they share a q-gram with the query
+    (a blocking join on (scope, gram)).  The result is exact: a candidate that
+    shares no gram cannot score above :func:`unscored_bound`, so a query whose
+    blocked best does not beat that bound is compared with every candidate of
+    its scope.  That fallback is salted: candidates are hashed into
+    ``buckets`` groups (default: the shuffle partition count) and the
+    remaining queries are copied to each, so one scope's pairs never sit in
+    one task.  Ties go to the smaller candidate text.
     """
-    qs = materialize(queries.select(*scope, query_col).distinct())
-    cs = materialize(candidates.select(*scope, F.col(cand_col).alias("_cand")).distinct())
-    n_q, n_c = qs.count(), cs.count()
-    if n_q * n_c <= direct_pairs:
-        return _top1(grid_pairs(qs, cs, scope, n_q, n_c), scope, query_col)
+    if buckets is None:
+        buckets = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    qs = queries.select(*scope, query_col).distinct()
+    cs = candidates.select(*scope, F.col(cand_col).alias("_cand")).distinct()
     qg = qs.select(*scope, query_col, F.explode(qgrams(F.col(query_col), q)).alias("_g"))
     cg = cs.select(*scope, "_cand", F.explode(qgrams(F.col("_cand"), q)).alias("_g"))
     pairs = qg.join(cg, [*scope, "_g"]).select(*scope, query_col, "_cand").distinct()
     blocked = _top1(pairs, scope, query_col)
     resolved = blocked.filter(F.col("score") > unscored_bound(F.col(query_col), q))
     rest = qs.join(resolved.select(*scope, query_col), [*scope, query_col], "left_anti")
-    full = _top1(grid_pairs(rest, cs, scope, n_q, n_c), scope, query_col)
+    full = _top1(grid_pairs(rest, cs, scope, 1, buckets), scope, query_col)
     return resolved.unionByName(full)
 
 

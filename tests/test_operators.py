@@ -176,8 +176,8 @@ def levenshtein(a, b):
     return prev[-1]
 
 
-@pytest.mark.parametrize("direct_pairs", [0, 10_000])
-def test_best_match_equals_brute_force(spark, direct_pairs):
+@pytest.mark.parametrize("buckets", [1, 3])
+def test_best_match_equals_brute_force(spark, buckets):
     # Invented names for the test: spelling variants, case changes, short names and ties.
     queries = [("s1", "Jon Smith"), ("s1", "JOHN SMITH"), ("s1", "Ann Lee "), ("s1", "Zé"),
                ("s1", "Müller Tom"), ("s2", "Ab"), ("s2", "Xavier Quint")]
@@ -186,7 +186,7 @@ def test_best_match_equals_brute_force(spark, direct_pairs):
     q = spark.createDataFrame(queries, "season string, player string")
     c = spark.createDataFrame(cands, "season string, full_name string")
     got = {(r.season, r.player): (r.best, r.score) for r in best_match(q, c, ["season"], "player", "full_name",
-                                                                             direct_pairs=direct_pairs).collect()}
+                                                                             buckets=buckets).collect()}
     for s, name in queries:
         pool = [n for cs, n in cands if cs == s]
         scored = [(1 - levenshtein(name, n) / max(len(name), len(n)), n) for n in pool]
@@ -266,7 +266,7 @@ def test_encodings(spark):
 def test_grid_pairs_is_the_scoped_cross_product(spark):
     left = spark.createDataFrame([(s, f"q{i}") for s in ("a", "b") for i in range(7)], "k string, x string")
     right = spark.createDataFrame([(s, f"c{i}") for s in ("a", "b", "c") for i in range(5)], "k string, y string")
-    got = sorted(tuple(r) for r in grid_pairs(left, right, ["k"], 14, 15, chunk=3).collect())
+    got = sorted(tuple(r) for r in grid_pairs(left, right, ["k"], 3, 4).collect())
     expected = sorted((s, f"q{i}", f"c{j}") for s in ("a", "b") for i in range(7) for j in range(5))
     assert got == expected
 
