@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.llm.batches import read_columns
 from formcast.llm.bpe import encode_documents, read_word_coder
 from formcast.llm.decontamination import find_item_windows
+from formcast.llm.language import fit_languages, identify_languages
+from formcast.llm.near_duplicates import group_near_duplicates
+from formcast.llm.quality import fit_quality, score_quality
 from formcast.llm.sharding import assign_shards
 from formcast.llm.token_counts import count_tokens, read_piece_merges
+from formcast.llm.top_k import largest_inner_products
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +56,36 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = count_tokens(read_columns(spark, data_dir, "documents", "doc_id", "text"),
                            read_piece_merges(tokenizer_file("piece_bpe_32k.model")), keep=["doc_id"])
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
+def _bucket(column: str, n: int) -> Column:
+    """A stable bucket of an id, from the checksum of its text."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % n
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from the labels of four fifths of the ids."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text")
+    labels = read_columns(spark, data_dir, "labels", "doc_id", "quality").where(_bucket("doc_id", 5) != 0)
+    return score_quality(docs, fit_quality(docs, labels), keep=["doc_id"]).select(
+        "doc_id", (_bucket("doc_id", 5) == 0).alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learnt from the language marks of two thirds of the ids."""
+    docs = read_columns(spark, data_dir, "documents", "doc_id", "text", "lang")
+    model = fit_languages(docs.where(_bucket("doc_id", 3) != 1))
+    return identify_languages(docs.select("doc_id", "text"), model, keep=["doc_id"]).select(
+        "doc_id", (_bucket("doc_id", 3) == 1).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the largest quantised inner product for every fiftieth vector."""
+    vectors = read_columns(spark, data_dir, "embeddings", "vec_id", "embedding")
+    return largest_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, on shingles of four words."""
+    return group_near_duplicates(read_columns(spark, data_dir, "documents", "doc_id", "text"), words_each=4)
