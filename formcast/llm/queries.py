@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from formcast.llm.batches import read_columns
 from formcast.llm.bpe import encode_documents, read_word_coder
 from formcast.llm.decontamination import find_item_windows
+from formcast.llm.html_text import extract_text
 from formcast.llm.language import fit_languages, identify_languages
 from formcast.llm.near_duplicates import group_near_duplicates
 from formcast.llm.quality import fit_quality, score_quality
@@ -89,3 +90,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, on shingles of four words."""
     return group_near_duplicates(read_columns(spark, data_dir, "documents", "doc_id", "text"), words_each=4)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every stored web page as plain text."""
+    return extract_text(read_columns(spark, data_dir, "pages", "page_id", "url", "html"), keep=["page_id", "url"])
