@@ -10,19 +10,31 @@ from __future__ import annotations
 import heapq
 import json
 import re
+import sys
+import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
 from formcast.llm.batches import append_columns
 from formcast.llm.token_counts import MAX_CACHED, slices
 
-# White space as Unicode defines it, which separates words in the tokenizer's patterns.
-_GAP = re.compile("[\t-\r \x85\xa0  -     　]+")
+# Characters with the Unicode property White_Space, as the inside of a character class.
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def character_class(category: str, last: int) -> str:
+    """The characters of a Unicode main category up to code ``last``, as the inside of a character class."""
+    ranges: list[list[int]] = []
+    for code in range(last + 1):
+        if unicodedata.category(chr(code))[0] == category:
+            if ranges and ranges[-1][1] == code - 1:
+                ranges[-1][1] = code
+            else:
+                ranges.append([code, code])
+    return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in ranges)
 
 
 def byte_characters() -> list[str]:
@@ -38,8 +50,11 @@ class WordCoder:
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
         model = spec["model"]
-        self.tokenizer_json = tokenizer_json
-        self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        # Texts within the first 65,536 characters take a pattern that is several times faster.
+        self.basic, self.full = (re.compile(
+            pattern.replace(r"\s", WHITE_SPACE).replace(r"\p{L}", character_class("L", last))
+            .replace(r"\p{N}", character_class("N", last))) for last in (0xFFFF, sys.maxunicode))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         vocab = model["vocab"]
@@ -49,7 +64,8 @@ class WordCoder:
         self.inner = [vocab[c] for c in letters]
         self.final = [vocab[c + end] for c in letters]
         self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(model["merges"])}
-        self.normalize: Callable[[str], str] | None = None
+        # Ids (as int32 bytes) and decoded text of the words met so far by this process.
+        self.known: dict[str, tuple[bytes, str]] = {}
 
     def encode_words(self, words: list[str]) -> list[np.ndarray]:
         """The token ids of each non-empty word, merged over all words together."""
@@ -117,24 +133,30 @@ class WordCoder:
         """The tokens of ``ids`` joined by spaces, as the vocabulary writes them."""
         return " ".join(map(self.tokens.__getitem__, ids))
 
-    def encode_chunks(self, chunks: list[str]) -> list[tuple[bytes, str]]:
-        """Ids (as int32 bytes) and decoded text of each chunk, a piece of text without white space."""
-        if self.normalize is None:
-            from tokenizers import Tokenizer
-
-            self.normalize = Tokenizer.from_str(self.tokenizer_json).normalizer.normalize_str
-        parts = [[p for p in self.split_special.split(c) if p] if "<" in c else [c] for c in chunks]
-        plain = [p for own in parts for p in own if p not in self.special]
-        words = map(self.pattern.findall, self.normalize(" ".join(plain)).split(" ")) if plain else iter(())
-        split = [[p if p in self.special else next(words) for p in own] for own in parts]
-        distinct = [*{w for own in split for part in own if isinstance(part, list) for w in part}]
-        ids = dict(zip(distinct, self.encode_words(distinct)))
-        ids = {w: v.tobytes() for w, v in ids.items()}
+    def split(self, text: str) -> list[str]:
+        """The words of a text: composed, in lower case, without white space; special tokens stand as they are."""
+        if "<" in text and len(parts := self.split_special.split(text)) > 1:
+            return [w for p in parts for w in ([p] if p in self.special else self.split(p))]
+        # Lower case is taken letter by letter, so a sigma at the end of a word stays a plain one.
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        pattern = self.basic if len(text.encode("utf-16-le")) == 2 * len(text) else self.full
+        return pattern.findall(text)
+
+    def encode(self, texts: list[str]) -> list[tuple[bytes, str]]:
+        """Ids (as int32 bytes) and decoded text of each text."""
+        split = [self.split(t) for t in texts]
+        known = self.known
+        if len(known) > MAX_CACHED:
+            known.clear()
+        for word, number in self.special.items():
+            known[word] = (np.int32(number).tobytes(), word)
+        new = [*{w for words in split for w in words if w not in known}]
+        for word, ids in zip(new, self.encode_words(new)):
+            known[word] = (ids.tobytes(), self.decode(ids.tolist()))
         out = []
-        for own in split:
-            data = b"".join(np.int32(self.special[part]).tobytes() if isinstance(part, str)
-                            else b"".join(map(ids.__getitem__, part)) for part in own)
-            out.append((data, self.decode(np.frombuffer(data, np.int32).tolist())))
+        for words in split:
+            coded = [known[w] for w in words]
+            out.append((b"".join([c[0] for c in coded]), " ".join([c[1] for c in coded])))
         return out
 
 
@@ -155,22 +177,15 @@ def encode_documents(docs: DataFrame, coder: WordCoder, text_column: str = "text
     shared = docs.sparkSession.sparkContext.broadcast(coder)
 
     def start():
-        coder, known = shared.value, {}
+        coder = shared.value
 
         def compute(batch):
-            data, sizes, texts = [], [0], []
+            data, texts = [], []
             for part in slices(batch.column(text_column).to_pylist()):
-                split = [[c for c in _GAP.split(t) if c] for t in part]
-                if len(known) > MAX_CACHED:
-                    known.clear()
-                new = [*{c for chunks in split for c in chunks if c not in known}]
-                known.update(zip(new, coder.encode_chunks(new)))
-                for chunks in split:
-                    coded = [known[c] for c in chunks]
-                    data.append(b"".join([c[0] for c in coded]))
-                    sizes.append(len(data[-1]) // 4)
-                    if decoded:
-                        texts.append(" ".join([c[1] for c in coded if c[1]]))
+                for ids, text in coder.encode(part):
+                    data.append(ids)
+                    texts.append(text)
+            sizes = [0, *(len(ids) // 4 for ids in data)]
             ids = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()),
                                            pa.array(np.frombuffer(b"".join(data), np.int32)))
             return [ids, texts] if decoded else [ids]
