@@ -11,6 +11,8 @@ from formcast.operators.baseline import (
 )
 from formcast.operators.panel import PANEL_KEY
 from formcast.plans.common import CLEAN_PANEL_SQL, panel
+from formcast.plans.scores import write_scoreboard
+from formcast.session import materialize
 
 ORIGIN = 10
 
@@ -55,9 +57,14 @@ SELECT element, fixture, prediction, total_points, prediction - total_points AS
 
 def baseline_backtest(spark: SparkSession, data_dir: str, season: str = DEFAULT_SEASON,
                       origins=ORIGINS, horizon: int = HORIZON) -> DataFrame:
-    """Rolling-origin back-test of the per-90 baseline: error per origin round."""
-    errs = backtest_errors(panel(spark, data_dir), season, origins, horizon)
-    return errs.select(F.col("origin").cast("int"), "mae", "rmse", "n_rows")
+    """Rolling-origin back-test of the per-90 baseline: error per origin round.
+
+    The errors also become the baseline's column of the stored scoreboard.
+    """
+    errs = materialize(backtest_errors(panel(spark, data_dir), season, origins, horizon)
+                       .select(F.col("origin").cast("int"), "mae", "rmse", "n_rows"))
+    write_scoreboard(spark, data_dir, "baseline", errs)
+    return errs
 
 
 # Rolling-origin baseline errors, in SQL.

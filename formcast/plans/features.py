@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formcast.functions.columns import ALL
@@ -235,25 +235,29 @@ SPEARMAN_FEATURES = ("minutes_last_1", "total_points_last_1", "minutes_last_3",
                      "minutes_last_all", "total_points_last_all")
 
 
-def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spearman rank correlation of every pair of lag features, and 1 - rho as distance.
+def average_ranks(rows: DataFrame, features: list[str]) -> DataFrame:
+    """``rows`` with each feature replaced by its rank among all rows, ties sharing their mean rank.
 
-    Ranks (ties averaged) are computed by Spark's distributed sort inside
-    ``pyspark.ml.stat.Correlation``; only the small matrix returns to the driver.
+    Ranks follow from the number of rows per distinct value, so rows with equal
+    values never meet in one task; only the distinct values are put in order.
     """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.stat import Correlation
+    for name in features:
+        counts = materialize(rows.groupBy(name).agg(F.count("*").alias("_n")))
+        order = Window.orderBy(name).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranks = counts.select(name, (F.sum("_n").over(order) - (F.col("_n") - 1) / 2).alias("_rank"))
+        rows = rows.join(ranks, name).drop(name).withColumnRenamed("_rank", name)
+    return rows.select(*features)
+
 
+def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman rank correlation of every pair of lag features, and 1 - rho as distance."""
     lagged = with_player_lags(panel(spark, data_dir), ("minutes", "total_points"), (1, 3, ALL), rate_of=None)
     feats = list(SPEARMAN_FEATURES)
-    rows = lagged.select(*feats).dropna()
-    vec = VectorAssembler(inputCols=feats, outputCol="v").transform(rows).select("v")
-    matrix = Correlation.corr(vec, "v", "spearman").first()[0].toArray()
-    out = []
-    for i, a in enumerate(feats):
-        for j, b in enumerate(feats):
-            rho = round(float(matrix[i][j]), 4)
-            out.append((a, b, rho, 1.0 - rho))
+    ranks = average_ranks(materialize(lagged.select(*feats).dropna()), feats)
+    pairs = [(a, b) for i, a in enumerate(feats) for b in feats[i:]]
+    found = ranks.agg(*[F.corr(a, b) for a, b in pairs]).first()
+    rho = {pair: float("nan") if v is None else round(v, 4) for pair, v in zip(pairs, found)}
+    out = [(a, b, r, 1.0 - r) for a in feats for b in feats for r in [rho.get((a, b), rho.get((b, a)))]]
     return spark.createDataFrame(out, "a string, b string, rho double, distance double")
 
 

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formcast.functions import html as H
 from formcast.functions.columns import per_90
-from formcast.functions.text import season_code
+from formcast.functions.text import money_millions, season_code
 from formcast.operators.fixtures import club_relative_value, club_values, number_in_calendar
 from formcast.session import materialize
 from formcast.sources.tables import read_table
 
 SITE = "https://stats.example.org"
 MAIN_COMPETITION = "Premier Division"
+VALUE_HEADER = "Total market value"
 MATCH_STATS = ("minutes", "shots_total", "touches", "tackles", "passes")
 
 
@@ -169,3 +170,33 @@ SELECT f.fixture_id, CAST(row_number() OVER (ORDER BY f.event NULLS LAST, f.kick
 FROM f LEFT JOIN clubs h ON h.club_code = f.team_h LEFT JOIN clubs a ON a.club_code = f.team_a
 LEFT JOIN cv ch ON ch.club = h.name LEFT JOIN cv ca ON ca.club = a.name
 """
+
+
+def value_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Club market values from stored listing pages, checked against the values already held.
+
+    The clubs follow the header row and a row of totals; they end at the first
+    row of another width.  ``agrees`` tells whether the value table holds the
+    same value for the club and season, and is null where it holds none.
+    """
+    pages = read_table(spark, data_dir, "value_pages")
+    rows = F.transform(F.regexp_extract_all("html", F.lit(H.TR), 1), H.cells)
+    at = F.array_position(F.transform("rows", lambda r: F.array_contains(r, VALUE_HEADER)), F.lit(True)).cast("int")
+    other = F.array_position(F.transform("body", lambda r: F.size(r) == F.size("header")), F.lit(False)).cast("int")
+    column = lambda name: F.try_element_at("club", F.array_position("header", name).cast("int"))
+    year = F.regexp_extract("url", r"season_id=(\d{4})", 1).try_cast("int")
+    clubs = (pages.select("page_id", year.alias("year"), rows.alias("rows")).withColumn("at", at).where("at > 0")
+             .withColumn("header", F.element_at("rows", F.col("at")))
+             .withColumn("body", F.slice("rows", F.col("at") + 2, F.size("rows")))
+             .withColumn("other", other)
+             .select("page_id", "header", F.format_string("%02d%02d", F.col("year") % 100, (F.col("year") + 1) % 100).alias("season"),
+                     F.posexplode(F.when(F.col("other") == 0, F.col("body"))
+                                  .otherwise(F.slice("body", F.lit(1), F.col("other") - 1))).alias("pos", "club"))
+             .select("page_id", (F.col("pos") + 1).alias("row_no"), "season", F.trim(column("name")).alias("name"),
+                     money_millions(column(VALUE_HEADER)).alias("value_m")))
+    mean = F.avg("value_m").over(Window.partitionBy("page_id"))
+    held = (read_table(spark, data_dir, "club_values").groupBy("season", F.trim("name").alias("name"))
+            .agg(F.collect_set(F.round(money_millions(F.col("value_text")), 2)).alias("held")))
+    same = F.coalesce(F.array_contains("held", F.round("value_m", 2)), F.lit(False))
+    return clubs.withColumn("rel_value", F.col("value_m") / mean).join(held, ["season", "name"], "left").select(
+        "page_id", "row_no", "season", "name", "value_m", "rel_value", F.when(F.col("held").isNotNull(), same).alias("agrees"))

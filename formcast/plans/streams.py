@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.session import source_tag, storage_dir
@@ -13,18 +11,19 @@ from formcast.streaming.team_totals import run_team_totals
 
 
 def _state(spark, kind, data_dir, run_id):
-    return storage_dir(spark, "streams", kind, source_tag(data_dir), run_id or uuid.uuid4().hex)
+    return storage_dir(spark, "streams", kind, source_tag(data_dir), run_id)
 
 
-def stream_team_totals(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+def stream_team_totals(spark: SparkSession, data_dir: str, run_id: str = "current") -> DataFrame:
     """Team match totals kept current as round rows stream in; re-loads replace earlier values.
 
-    ``run_id`` names the stream's state; reuse it to resume a stopped stream.
+    ``run_id`` names the stream's state: a call with the same one resumes where the last
+    stopped, and counts nothing twice.
     """
     return run_team_totals(spark, table_path(data_dir, "gw_rows"), _state(spark, "team_totals", data_dir, run_id))
 
 
-def stream_late_loads(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+def stream_late_loads(spark: SparkSession, data_dir: str, run_id: str = "current") -> DataFrame:
     """Rows, late loads and repeated loads per season and round from the streamed round rows."""
     return run_late_loads(spark, table_path(data_dir, "gw_rows"), _state(spark, "late_loads", data_dir, run_id))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,8 +59,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def source_tag(path: str) -> str:
-    """Short stable tag of an input location, so each source gets its own tables."""
-    return hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:12]
+    """Short stable tag of an input location, so each source gets its own tables.
+
+    A plain path counts as the absolute one; a URI is taken as it stands.
+    """
+    place = path.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", path) else os.path.abspath(path)
+    return hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
 
 
 def storage_dir(spark: SparkSession, *parts: str) -> str:

@@ -3,7 +3,9 @@ and partition-overwriting writes that make weekly reruns idempotent."""
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,37 +33,49 @@ start_cost int, threat double, total_points int, yellow_cards int
 
 
 def read_csv_typed(spark: SparkSession, paths, schema: T.StructType, encoding: str = "UTF-8",
-                   drop_index: bool = False) -> DataFrame:
-    """CSV files with a header, read with a declared schema (no inference).
+                   file_column: str | None = None) -> DataFrame:
+    """CSV files with a header as the columns of ``schema``, matched by header name.
 
-    The header is checked against the schema by name (``enforceSchema=false``).
-    ``drop_index`` handles files whose first column is an unnamed row index.
+    Files may order their columns differently, lack some (null) or have more,
+    such as an unnamed row index (ignored).  Files with equal headers are read
+    together.  ``file_column`` names a column for the path of each row's file.
     """
-    if drop_index:
-        schema = T.StructType([T.StructField("_index", T.LongType(), True), *schema.fields])
-    reader = (spark.read.schema(schema).option("header", True).option("enforceSchema", not drop_index)
-              .option("encoding", encoding).option("mode", "PERMISSIVE"))
-    df = reader.csv(paths if isinstance(paths, (list, tuple)) else [paths])
-    return df.drop("_index") if drop_index else df
+    paths = list(paths) if isinstance(paths, (list, tuple)) else [paths]
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value",
+        F.monotonically_increasing_id().alias("line")).where("start = 0")
+    headers = (lines.groupBy("file").agg(F.min_by("value", "line").alias("header"))
+               .groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect())
+    known = {f.name: f for f in schema.fields}
+    parts = []
+    for header, files in headers:
+        names = next(csv.reader([header.lstrip("\ufeff")]))
+        fields = [known.get(n.strip()) or T.StructField(f"_other_{k}", T.StringType()) for k, n in enumerate(names)]
+        present = {f.name for f in fields}
+        df = (spark.read.schema(T.StructType(fields)).option("header", True).option("encoding", encoding)
+              .csv([unquote(f) for f in files]))
+        path = [F.col("_metadata.file_path").alias(file_column)] if file_column else []
+        parts.append(df.select(*[F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
+                                 for f in schema.fields], *path))
+    if not parts:
+        more = [T.StructField(file_column, T.StringType())] if file_column else []
+        return spark.createDataFrame([], T.StructType([*schema.fields, *more]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_round_files(spark: SparkSession, paths, schema: T.StructType,
                      encoding: str = ROUND_FILE_ENCODING) -> DataFrame:
-    """Weekly round files ``.../gw<N>.csv`` as one table, each row tagged with ``gw`` from its file name.
-
-    One multi-path read: Spark lists and splits the files itself.
-    """
+    """Weekly round files ``.../gw<N>.csv`` as one table, each row tagged with ``gw`` from its file name."""
     fields = [f for f in schema.fields if f.name != "gw"]
-    df = read_csv_typed(spark, paths, T.StructType(fields), encoding)
-    gw = F.regexp_extract(F.col("_metadata.file_path"), r"gw(\d+)\.csv$", 1).try_cast("int")
-    return df.withColumn("gw", gw)
+    df = read_csv_typed(spark, paths, T.StructType(fields), encoding, "_file")
+    return df.withColumn("gw", F.regexp_extract("_file", r"gw(\d+)\.csv$", 1).try_cast("int")).drop("_file")
 
 
 def read_season_dirs(spark: SparkSession, pattern: str, schema: T.StructType,
                      season_regex: str = r"/(\d{4}-\d{2})/") -> DataFrame:
     """The same file from every season folder, tagged with the season from the path."""
-    df = read_csv_typed(spark, pattern, schema)
-    return df.withColumn("season_dir", F.regexp_extract(F.col("_metadata.file_path"), season_regex, 1))
+    df = read_csv_typed(spark, pattern, schema, file_column="_file")
+    return df.withColumn("season_dir", F.regexp_extract("_file", season_regex, 1)).drop("_file")
 
 
 def read_history_files(spark: SparkSession, old_layout_paths, new_layout_paths) -> DataFrame:
@@ -105,7 +119,8 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: s
     Rerunning a period rewrites that period's folders and nothing else, so a
     repeated weekly run never duplicates rows.
     """
-    (df.sortWithinPartitions(*partition_cols).write.mode("overwrite")
+    # Rows of a partition come together first, so it gets few files however many tasks there were.
+    (df.hint("rebalance", *[F.col(c) for c in partition_cols]).sortWithinPartitions(*partition_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).format(fmt).save(path))
 
 

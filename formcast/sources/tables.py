@@ -8,7 +8,6 @@ and later column pruning reaches the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Player x fixture facts as delivered by the weekly round files.
@@ -51,6 +50,8 @@ bonus int, influence double, creativity double, threat double, ict_index double,
 ea_index int, id int, season int
 """
 
+VALUE_PAGES_DDL = "page_id bigint, url string, fetched_at timestamp_ntz, html string"
+
 STAT_PAGES_DDL = "page_id bigint, url string, fetched_at timestamp_ntz, html string"
 
 SCHEMAS = {
@@ -62,6 +63,7 @@ SCHEMAS = {
     "name_links": NAME_LINKS_DDL,
     "past_seasons": PAST_SEASONS_DDL,
     "stat_pages": STAT_PAGES_DDL,
+    "value_pages": VALUE_PAGES_DDL,
 }
 
 
@@ -92,17 +94,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a stored table and conform it to its declared schema.
+    """Read a stored table with its declared schema.
 
-    Columns absent from an older file layout come back as typed nulls, so
-    callers always see the declared columns.
+    Every file gives the declared columns it has, by name, whatever the layout
+    of the other files; columns that a file lacks are null for its rows.
     """
-    df = spark.read.parquet(table_path(data_dir, name))
-    present = set(df.columns)
-    cols = []
-    for field in schema_of(name).fields:
-        if field.name in present:
-            cols.append(df[field.name].cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))

@@ -289,14 +289,14 @@ def test_value_table_stops_at_other_markup(spark):
 
 
 def test_patch_rows_by_natural_key(spark):
-    rows = spark.createDataFrame([(1, "1920", "Danny Ward", 10), (2, "1920", "Danny Ward", 11),
-                                  (2, "2021", "Danny Ward", 12), (3, "1920", None, 13)],
+    rows = spark.createDataFrame([(1, "1920", "Milo Tarnwick", 10), (2, "1920", "Milo Tarnwick", 11),
+                                  (2, "2021", "Milo Tarnwick", 12), (3, "1920", None, 13)],
                                  "element bigint, season string, player string, value int")
-    fixes = spark.createDataFrame([(2, "1920", "Danny Ward 2", None)],
+    fixes = spark.createDataFrame([(2, "1920", "Milo Tarnwick 2", None)],
                                   "element bigint, season string, player string, value int")
     got = sorted(tuple(r) for r in patch_rows(rows, fixes, ["element", "season"]).collect())
-    assert got == [(1, "1920", "Danny Ward", 10), (2, "1920", "Danny Ward 2", 11),
-                   (2, "2021", "Danny Ward", 12), (3, "1920", None, 13)]
+    assert got == [(1, "1920", "Milo Tarnwick", 10), (2, "1920", "Milo Tarnwick 2", 11),
+                   (2, "2021", "Milo Tarnwick", 12), (3, "1920", None, 13)]
 
 
 def test_frozen_at_origin_takes_first_row_even_when_its_values_are_null(spark):
