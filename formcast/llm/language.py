@@ -3,8 +3,10 @@
 Each language has counts of the bytes that follow each context of up to three
 bytes.  A byte unseen in a context costs an escape and is predicted by the next
 shorter one.  With frozen counts the code length of a byte depends on its context
-alone, so all lengths are worked out once and a text's exact code length in every
-language is a sum of table entries.  The shortest code wins.
+alone, so all lengths are worked out once and a passage's exact code length in
+every language is a sum of table entries.  Each passage gives the languages their
+probabilities by code length, and the language of most of the text wins: a quote in
+another language does not decide.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from pyspark.sql.window import Window
 from formcast.llm.batches import append_columns
 
 ORDER = 3
-BLOCK = 1 << 20
+PASSAGE = 256
+BLOCK = PASSAGE << 12
 UNDETERMINED = "und"
 
 
@@ -81,22 +84,28 @@ class ContextTrees:
         return node
 
     def code_lengths(self, text: str) -> np.ndarray:
-        """Bits that the whole text takes in each language."""
+        """Bits that each passage of the whole text takes in each language."""
         data = self.symbol[np.r_[_bytes(" " * ORDER), _bytes(text)]]
-        total = np.zeros(len(self.languages))
+        parts = []
         for at in range(0, len(data) - ORDER, BLOCK):
             part = data[at:at + BLOCK + ORDER]
-            total += self.bits[self._nodes(part, ORDER) * self.size + part[ORDER:]].sum(0, dtype=np.float64)
-        return total
+            bits = self.bits[self._nodes(part, ORDER) * self.size + part[ORDER:]]
+            parts.append(np.add.reduceat(bits, np.arange(0, len(bits), PASSAGE), axis=0, dtype=np.float64))
+        return np.concatenate(parts)
 
     def predict(self, text: str | None) -> tuple[str, float, float]:
-        """The language with the shortest code, its share of the probability, and its bits a byte."""
+        """The language of most of the text, its mean probability over the passages, and its bits a byte."""
         if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, 0.0
         bits = self.code_lengths(text)
-        best = int(bits.argmin())
-        return (self.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()),
-                float(bits[best] / len(text.encode())))
+        size = len(_bytes(text))
+        share = np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000))
+        share /= share.sum(1, keepdims=True)
+        passages = np.full(len(bits), PASSAGE)
+        passages[-1] = size - PASSAGE * (len(bits) - 1)
+        mean = passages @ share / size
+        best = int(mean.argmax())
+        return self.languages[best], min(1.0, float(mean[best])), float(bits[:, best].sum() / size)
 
 
 def fit_languages(docs: DataFrame, language_column: str = "lang", id_column: str = "doc_id", text_column: str = "text",
@@ -123,7 +132,7 @@ def identify_languages(docs: DataFrame, model: ContextTrees, text_column: str =
     """``docs`` with ``lang_pred``, ``lang_score`` (0 to 1) and ``bits_per_byte`` of every whole text.
 
     Texts that are null or hold no letter are ``und`` with score 0; of equally
-    short codes the first language name wins; repeated rows score alike.
+    likely languages the first by name wins; repeated rows score alike.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -45,7 +45,7 @@ def surface_counts(text: bytes | None) -> np.ndarray:
 class NeighbourVote:
     """Labelled texts as latent semantic vectors, and the vote of the nearest ones."""
 
-    def __init__(self, counts: np.ndarray, labels: np.ndarray, dimensions: int = 32, neighbours: int = 15, seed: int = 0):
+    def __init__(self, counts: np.ndarray, labels: np.ndarray, dimensions: int = 32, neighbours: int = 7, seed: int = 0):
         self.labels = labels.astype(np.float32)
         self.neighbours = min(neighbours, len(labels))
         self.prior = float(self.labels.mean()) if len(labels) else 0.5
