@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.functions.columns import mae, rmse
-from formcast.operators.sequences import WINDOW, last_windows, player_sequences, sliding_windows
+from formcast.operators.baseline import DEFAULT_SEASON, HORIZON
+from formcast.operators.sequences import (
+    HISTORY, WINDOW, frozen_histories, history_window, last_windows, player_sequences, sliding_windows,
+)
 from formcast.plans.common import CLEAN_PANEL_SQL, panel
 
 
@@ -25,6 +28,17 @@ def last_window(spark: SparkSession, data_dir: str, window: int = WINDOW) -> Dat
     return last_windows(panel(spark, data_dir), window)
 
 
+def origin_sequences(spark: SparkSession, data_dir: str, season: str = DEFAULT_SEASON, origin: int = 10,
+                     horizon: int = HORIZON, length: int = HISTORY) -> DataFrame:
+    """Sequences to score from one origin: every match of the next rounds with the player's last matches before it.
+
+    A match of the window is [points, minutes, expected goals, home flag, home flag of the next match].
+    """
+    rows = frozen_histories(panel(spark, data_dir), season, (origin,), horizon, length)
+    return rows.select("element", "fixture", history_window(F.col("history"), F.col("was_home"), length).alias("window"),
+                       F.col("total_points").cast("double").alias("label"))
+
+
 def last_step_error(spark: SparkSession, data_dir: str, window: int = WINDOW) -> DataFrame:
     """Error of labels at the last step of each window against a persistence forecast
     (the window's last points)."""

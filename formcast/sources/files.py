@@ -53,7 +53,7 @@ def read_csv_typed(spark: SparkSession, paths, schema: T.StructType, encoding: s
         fields = [known.get(n.strip()) or T.StructField(f"_other_{k}", T.StringType()) for k, n in enumerate(names)]
         present = {f.name for f in fields}
         df = (spark.read.schema(T.StructType(fields)).option("header", True).option("encoding", encoding)
-              .csv([unquote(f) for f in files]))
+              .option("escape", '"').csv([unquote(f) for f in files]))
         path = [F.col("_metadata.file_path").alias(file_column)] if file_column else []
         parts.append(df.select(*[F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
                                  for f in schema.fields], *path))
@@ -71,6 +71,17 @@ def read_round_files(spark: SparkSession, paths, schema: T.StructType,
     return df.withColumn("gw", F.regexp_extract("_file", r"gw(\d+)\.csv$", 1).try_cast("int")).drop("_file")
 
 
+def read_season_rounds(spark: SparkSession, paths, schema: T.StructType,
+                       encoding: str = ROUND_FILE_ENCODING) -> DataFrame:
+    """Round files ``.../SEASON/gws/gwN.csv`` of many seasons as one table; the path alone tells season and round."""
+    fields = [f for f in schema.fields if f.name not in ("season", "gw")]
+    df = read_csv_typed(spark, paths, T.StructType(fields), encoding, "_file")
+    place = r"/([^/]+)/gws/gw(\d+)\.csv$"
+    return df.select(*[F.regexp_extract("_file", place, 1).alias("season") if f.name == "season"
+                       else F.regexp_extract("_file", place, 2).try_cast("int").alias("gw") if f.name == "gw"
+                       else F.col(f.name) for f in schema.fields])
+
+
 def read_season_dirs(spark: SparkSession, pattern: str, schema: T.StructType,
                      season_regex: str = r"/(\d{4}-\d{2})/") -> DataFrame:
     """The same file from every season folder, tagged with the season from the path."""

@@ -54,6 +54,10 @@ VALUE_PAGES_DDL = "page_id bigint, url string, fetched_at timestamp_ntz, html st
 
 STAT_PAGES_DDL = "page_id bigint, url string, fetched_at timestamp_ntz, html string"
 
+LOG_PAGES_DDL = "page_id bigint, url string, fetched_at timestamp_ntz, html string"
+
+SITE_PLAYERS_DDL = "site_code string, element bigint"
+
 SCHEMAS = {
     "gw_rows": GW_ROWS_DDL,
     "squad_players": SQUAD_PLAYERS_DDL,
@@ -64,6 +68,8 @@ SCHEMAS = {
     "past_seasons": PAST_SEASONS_DDL,
     "stat_pages": STAT_PAGES_DDL,
     "value_pages": VALUE_PAGES_DDL,
+    "log_pages": LOG_PAGES_DDL,
+    "site_players": SITE_PLAYERS_DDL,
 }
 
 

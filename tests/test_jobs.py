@@ -47,6 +47,27 @@ def test_sequence_windows_brute_force(spark, folder):
         assert last[e] == seq[-(w + 1):]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_origin_sequences_brute_force(spark, folder):
+    from tests.conftest import data_root
+    d = os.path.join(data_root(), folder)
+    got = {(r.element, r.fixture): (r.window, r.label) for r in sequences.origin_sequences(spark, d).collect()}
+    rows = clean_rows(d)
+    due = [r for r in rows if r["season"] == "2122" and 10 <= r["gw"] <= 15]
+    assert len(got) == len(due) > 0
+    past = {}
+    for r in rows:
+        if (r["season"], r["gw"]) < ("2122", 10):
+            past.setdefault(r["element"], []).append(r)
+    for r in due:
+        seen = past.get(r["element"], [])[-38:]
+        homes = [float(m["was_home"]) for m in seen[1:] + [r]]
+        window = [[0.0] * 5] * (38 - len(seen)) + [
+            [float(m["total_points"] or 0), float(m["minutes"] or 0), float(m["xg"] or 0), float(m["was_home"]), after]
+            for m, after in zip(seen, homes)]
+        assert got[r["element"], r["fixture"]] == (window, float(r["total_points"]))
+
+
 def test_name_map_json_is_sorted_effective_map(spark, sf001):
     row = names.name_map_json(spark, sf001).first()
     parsed = json.loads(row.map_json)

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from formcast.operators.modeling import frozen_validation, with_model_features
 from formcast.operators.sequences import sliding_windows
-from formcast.plans import backtests, features, forecast, ingest, models, scores, streams
+from formcast.plans import backtests, features, forecast, ingest, models, scores, streams, weekly
 from formcast.plans.common import panel
 from formcast.session import source_tag
 from formcast.sources.files import read_csv_typed, write_partitions
@@ -142,3 +142,25 @@ def test_value_pages_match_a_plain_reading(spark, sf001):
     got = {(r.page_id, r.row_no): (r.season, r.name, round(r.value_m, 6), round(r.rel_value, 6), r.agrees)
            for r in ingest.value_page_ingest(spark, sf001).collect()}
     assert got == wanted
+
+
+def test_round_files_load_once_and_follow_moved_matches(spark):
+    folder = scratch()
+    files = {
+        # Made-up files: names with quotes, commas, accents and outer spaces; two column orders.
+        "1718/gws/gw1.csv": 'element,fixture,player,total_points,loaded_at\n1,10,"Ana ""Z"", é ",3,2017-08-20T10:00:00.000001\n'
+                            '2,10,Bo,,2017-08-20T10:00:00\n2,10,Bo,,2017-08-20T10:00:00\n',
+        "1920/gws/gw2.csv": "total_points,player,loaded_at,fixture,element\n5,Bo,2019-08-20T10:00:00,20,2\n",
+        # The match 20 of player 2 was moved to round 3 and its points were corrected.
+        "1920/gws/gw3.csv": "total_points,player,loaded_at,fixture,element\n6,Bo,2019-09-20T10:00:00,20,2\n",
+    }
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(f"{folder}/{name}"), exist_ok=True)
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as f:
+            f.write(text)
+    paths = [f"{folder}/{name}" for name in files]
+    load = lambda which: sorted((r.element, r.fixture, r.season, r.gw, r.player, r.total_points) for r in
+                                weekly.load_round_files(spark, which, f"{folder}/store").collect())
+    first = [(1, 10, "1718", 1, 'Ana "Z", é ', 3), (2, 10, "1718", 1, "Bo", None)]
+    assert load(paths[:2]) == [*first, (2, 20, "1920", 2, "Bo", 5)]
+    assert load(paths[2:]) == load(paths[2:]) == load(paths[:1]) == [*first, (2, 20, "1920", 3, "Bo", 6)]
