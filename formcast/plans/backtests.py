@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from formcast.functions.columns import mae, rmse
 from formcast.operators.baseline import (
-    DEFAULT_SEASON, HORIZON, ORIGINS, backtest_errors, baseline_predictions,
+    DEFAULT_SEASON, HORIZON, ORIGINS, backtest_errors, baseline_predictions, origin_rows, predict_rows,
+    with_baseline_inputs,
 )
 from formcast.operators.panel import PANEL_KEY
 from formcast.plans.common import CLEAN_PANEL_SQL, panel
@@ -145,22 +146,22 @@ DRIFT_TOP = 1000
 DRIFT_TOLERANCE = 0.05
 
 
-def top_mean(pred: DataFrame, k: int) -> DataFrame:
-    """Mean of the ``k`` highest predictions (bounded top-k, no global sort)."""
-    return pred.select("prediction").orderBy(F.col("prediction").desc()).limit(k).agg(
-        F.avg("prediction").alias("top_mean"))
+def top_means(pred: DataFrame, k: int) -> DataFrame:
+    """Mean of the ``k`` highest predictions of each origin; every task passes on its own ``k`` best only."""
+    best = Window.partitionBy("origin").orderBy(F.col("prediction").desc())
+    return (pred.select("origin", "prediction").withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= k)
+            .groupBy("origin").agg(F.avg("prediction").alias("top_mean")))
 
 
 def drift_gate(spark: SparkSession, data_dir: str, season: str = DEFAULT_SEASON,
                ref_gw: int = ORIGIN, new_gw: int = ORIGIN + 1, k: int = DRIFT_TOP,
                tolerance: float = DRIFT_TOLERANCE) -> DataFrame:
     """Accept the new forecast when its top-k mean is within ``tolerance`` of the reference's."""
-    p = panel(spark, data_dir)
-    ref = top_mean(baseline_predictions(p, season, ref_gw), k).select(F.lit("ref").alias("which"), "top_mean")
-    new = top_mean(baseline_predictions(p, season, new_gw), k).select(F.lit("new").alias("which"), "top_mean")
-    both = ref.unionByName(new).groupBy().agg(
-        F.max(F.when(F.col("which") == "ref", F.col("top_mean"))).alias("ref_mean"),
-        F.max(F.when(F.col("which") == "new", F.col("top_mean"))).alias("new_mean"),
+    origins = tuple(range(min(ref_gw, new_gw), max(ref_gw, new_gw) + 1))
+    pred = predict_rows(origin_rows(with_baseline_inputs(panel(spark, data_dir)), season, origins))
+    both = top_means(pred.where(F.col("origin").isin(ref_gw, new_gw)), k).groupBy().agg(
+        F.max(F.when(F.col("origin") == ref_gw, F.col("top_mean"))).alias("ref_mean"),
+        F.max(F.when(F.col("origin") == new_gw, F.col("top_mean"))).alias("new_mean"),
     )
     rel = F.abs(F.col("new_mean") - F.col("ref_mean")) / F.col("ref_mean")
     return both.select("ref_mean", "new_mean", rel.alias("rel_diff"),

@@ -146,12 +146,12 @@ def consensus_team_repair(spark: SparkSession, data_dir: str, min_rows: int = CO
     qualify; per match side the largest qualifying group wins (ties to the
     smaller team name); rows of sides with no qualifying group get null.
     """
-    p = panel(spark, data_dir)
     side = ["opponent_team", "kickoff_time", "season"]
-    groups = p.groupBy(*side, "team").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > min_rows)
-    best = groups.groupBy(*side).agg(
-        F.min_by("team", F.struct((-F.col("_n")).alias("n"), F.col("team").alias("t"))).alias("team_fixed"))
-    return p.join(best, side, "left").select(*PANEL_KEY, "team_fixed")
+    # Both windows lie within one match side, a squad at most, so one shuffle serves them and no join is needed.
+    counted = panel(spark, data_dir).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*side, "team")))
+    rank = F.when(F.col("_n") > min_rows, F.struct((-F.col("_n")).alias("n"), F.col("team").alias("t")))
+    best = F.min_by("team", rank).over(Window.partitionBy(*side))
+    return counted.select(*PANEL_KEY, best.alias("team_fixed"))
 
 
 # Consensus team per match side, in SQL.

@@ -14,7 +14,7 @@ from formcast.operators.panel import PANEL_KEY, before_origin, frozen_at_origin,
 from formcast.operators.sequences import match_number as _match_number, next_value
 from formcast.functions.text import match_key
 from formcast.plans.common import CLEAN_PANEL_SQL, panel
-from formcast.session import materialize
+from formcast.session import materialize, stored_small
 
 
 def player_lag_names(lags=PLAYER_LAGS) -> list[str]:
@@ -185,7 +185,7 @@ def category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     p = panel(spark, data_dir)
     # One row per club, written once and read by both lookups, so the panel
     # is not rebuilt for each of them.
-    clubs = materialize(label_dictionary(p, ["team", "opponent_team"]))
+    clubs = stored_small(label_dictionary(p, ["team", "opponent_team"]))
     coded = encode_labels(encode_labels(p, clubs, "team", "team_code"), clubs, "opponent_team", "opp_code")
     return coded.select(*PANEL_KEY, ordered_code(F.col("position"), POSITION_DOMAIN).alias("pos_code"),
                         "team_code", "opp_code", F.col("was_home").cast("int").alias("home_1"))

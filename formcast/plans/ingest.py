@@ -9,7 +9,7 @@ from formcast.functions import html as H
 from formcast.functions.columns import per_90
 from formcast.functions.text import money_millions, season_code
 from formcast.operators.fixtures import club_relative_value, club_values, number_in_calendar
-from formcast.session import materialize
+from formcast.session import stored_small
 from formcast.sources.tables import read_table
 
 SITE = "https://stats.example.org"
@@ -142,7 +142,7 @@ def fixture_numbering(spark: SparkSession, data_dir: str, season: str = CURRENT_
     clubs = read_table(spark, data_dir, "clubs").select("club_code", "name")
     values = club_relative_value(market_value_ingest(spark, data_dir).filter(F.col("season") == F.lit(season)))
     # One row per club, read by the home and the away lookup: written once.
-    rel = materialize(values.select("club_name", "rel_value"))
+    rel = stored_small(values.select("club_name", "rel_value"))
     out = (numbered
            .join(clubs.select(F.col("club_code").alias("team_h"), F.col("name").alias("home")), "team_h", "left")
            .join(clubs.select(F.col("club_code").alias("team_a"), F.col("name").alias("away")), "team_a", "left")

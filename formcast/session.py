@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,6 +73,17 @@ def storage_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark).rstrip("/"), "formcast", *parts])
 
 
+def stored_small(df: DataFrame) -> DataFrame:
+    """Write a small lookup table as Parquet below the shared folder and read it back.
+
+    Like :func:`materialize`, but the planner then knows the table's true size and can broadcast
+    it; after a checkpoint it still assumes the size of the rows that the table was made from.
+    """
+    path = storage_dir(df.sparkSession, "lookups", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from the files.
 
