@@ -148,7 +148,7 @@ def consensus_team_repair(spark: SparkSession, data_dir: str, min_rows: int = CO
     """
     side = ["opponent_team", "kickoff_time", "season"]
     # Both windows lie within one match side, a squad at most, so one shuffle serves them and no join is needed.
-    counted = panel(spark, data_dir).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*side, "team")))
+    counted = panel(spark, data_dir).repartition(*side).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*side, "team")))
     rank = F.when(F.col("_n") > min_rows, F.struct((-F.col("_n")).alias("n"), F.col("team").alias("t")))
     best = F.min_by("team", rank).over(Window.partitionBy(*side))
     return counted.select(*PANEL_KEY, best.alias("team_fixed"))
