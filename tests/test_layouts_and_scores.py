@@ -75,10 +75,13 @@ def test_correlation_of_ranks_with_ties(spark, odd_dir, sf001):
 
 
 def test_scoreboard_orders_models_by_error(spark, sf0001):
-    base = {r.origin: r.mae for r in backtests.baseline_backtest(spark, sf0001).collect()}
-    scores.write_scoreboard(spark, sf0001, "rf", spark.createDataFrame([(k, 99.0) for k in base], "origin int, mae double"))
-    scores.write_scoreboard(spark, sf0001, "rf", spark.createDataFrame([(k, 98.0) for k in base], "origin int, mae double"))
-    board = scores.model_scoreboard(spark, sf0001)
+    # Scores belong to a place: a copy of the rows has none from other runs.
+    place = scratch()
+    spark.read.parquet(os.path.join(sf0001, "gw_rows.parquet")).write.parquet(os.path.join(place, "gw_rows.parquet"))
+    base = {r.origin: r.mae for r in backtests.baseline_backtest(spark, place).collect()}
+    scores.write_scoreboard(spark, place, "rf", spark.createDataFrame([(k, 99.0) for k in base], "origin int, mae double"))
+    scores.write_scoreboard(spark, place, "rf", spark.createDataFrame([(k, 98.0) for k in base], "origin int, mae double"))
+    board = scores.model_scoreboard(spark, place)
     assert board.columns == ["origin", "rf", "baseline", "gbt", "fm"]
     assert {r.origin: (r.rf, r.baseline, r.gbt) for r in board.collect()} == {k: (98.0, v, None) for k, v in base.items()}
 
