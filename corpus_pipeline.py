@@ -25,8 +25,6 @@ from formcast.sources.tables import table_path
 
 #: Documents with a lower share of good neighbours are rejected.
 LEAST_QUALITY = 0.3
-#: A text that takes more bits a byte than this in its best language is in none of the known ones.
-MOST_BITS = 10.0
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,14 +36,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents written in one of the languages that the documents' own marks name.
 
-    Texts without a letter and texts in none of these languages go.  Without any
-    mark there is nothing to tell languages by, and only texts without a letter go.
+    Texts without a letter go, and so do texts without a mark that are in none of
+    these languages.  Without any mark there is nothing to tell languages by, and
+    only texts without a letter go.
     """
     model = fit_languages(docs)
     found = identify_languages(docs, model)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return (found.where((F.col("lang_pred") != "und") & (F.col("bits_per_byte") <= MOST_BITS))
+    return (found.where((F.col("lang_pred") != "und") & (F.col("lang").isNotNull() | F.col("lang_known")))
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
 
 

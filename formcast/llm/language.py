@@ -7,6 +7,10 @@ alone, so all lengths are worked out once and a passage's exact code length in
 every language is a sum of table entries.  Each passage gives the languages their
 probabilities by code length, and the language of most of the text wins: a quote in
 another language does not decide.
+
+A text in a language that was never learnt also gets the least unlikely one.  Its
+code length gives it away: each language has a limit, drawn from documents in it
+that trial models did not learn from.
 """
 
 from __future__ import annotations
@@ -23,6 +27,12 @@ ORDER = 3
 PASSAGE = 256
 BLOCK = PASSAGE << 12
 UNDETERMINED = "und"
+#: So many trial models are learnt, each without its share of the documents.
+TRIALS = 5
+#: Share of the marked documents that lie within their language's limit; the others are mostly marked wrongly.
+WITHIN_LIMIT = 0.98
+#: Room for subjects that no marked document is about.
+ROOM = 1.15
 
 
 def _bytes(text: str) -> np.ndarray:
@@ -34,6 +44,8 @@ class ContextTrees:
 
     def __init__(self, samples: dict[str, list[str]], min_count: int = 3):
         self.languages = sorted(samples)
+        #: Most bits a byte of a text in each language, and what short texts may add, by the root of their size.
+        self.limits: dict[str, tuple[float, float]] = {}
         texts = [np.concatenate([np.zeros(0, np.uint8), *(np.r_[_bytes(" " * ORDER), _bytes(t)] for t in samples[name])])
                  for name in self.languages]
         used = np.unique(np.concatenate([np.zeros(0, np.uint8), *texts]))
@@ -93,19 +105,57 @@ class ContextTrees:
             parts.append(np.add.reduceat(bits, np.arange(0, len(bits), PASSAGE), axis=0, dtype=np.float64))
         return np.concatenate(parts)
 
-    def predict(self, text: str | None) -> tuple[str, float, float]:
-        """The language of most of the text, its mean probability over the passages, and its bits a byte."""
+    def predict(self, text: str | None) -> tuple[str, float, float, bool]:
+        """The language of most of the text, its mean probability over the passages, the text's bits a byte,
+        and whether these are within the language's limit."""
         if not text or not self.languages or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0, 0.0
+            return UNDETERMINED, 0.0, 0.0, False
         bits = self.code_lengths(text)
         size = len(_bytes(text))
         share = np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000))
         share /= share.sum(1, keepdims=True)
-        passages = np.full(len(bits), PASSAGE)
-        passages[-1] = size - PASSAGE * (len(bits) - 1)
+        passages = _passage_sizes(size, len(bits))
         mean = passages @ share / size
         best = int(mean.argmax())
-        return self.languages[best], min(1.0, float(mean[best])), float(bits[:, best].sum() / size)
+        name, each = self.languages[best], _middle(bits.min(1) / passages, passages)
+        most, spread = self.limits.get(name, (np.inf, 0.0))
+        return name, min(1.0, float(mean[best])), each, bool(each <= most + spread / size**0.5)
+
+
+def _passage_sizes(size: int, passages: int) -> np.ndarray:
+    sizes = np.full(passages, PASSAGE)
+    sizes[-1] = size - PASSAGE * (passages - 1)
+    return sizes
+
+
+def _middle(values: np.ndarray, sizes: np.ndarray) -> float:
+    """The value that half of the text does not exceed."""
+    order = np.argsort(values, kind="stable")
+    return float(values[order][np.searchsorted(np.cumsum(sizes[order]) * 2, sizes.sum())])
+
+
+def code_limits(samples: dict[str, list[str]]) -> dict[str, tuple[float, float]]:
+    """The limit of each language, from code lengths of documents under trial models that have not seen them."""
+    # A single document is divided, so that a part of it can be kept out.
+    parts = {name: texts if len(texts) > 1 else [texts[0][k * len(texts[0]) // TRIALS:(k + 1) * len(texts[0]) // TRIALS]
+                                                 for k in range(TRIALS)] for name, texts in samples.items()}
+    unseen: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {name: [] for name in parts}
+    for trial in range(TRIALS):
+        model = ContextTrees({name: [t for k, t in enumerate(texts) if k % TRIALS != trial] for name, texts in parts.items()})
+        for name, texts in parts.items():
+            for text in filter(None, texts[trial::TRIALS]):
+                bits = model.code_lengths(text).min(1)
+                unseen[name].append((bits, _passage_sizes(len(_bytes(text)), len(bits))))
+    limits = {}
+    for name, found in unseen.items():
+        each = np.array([_middle(bits / sizes, sizes) for bits, sizes in found])
+        apart = np.concatenate([(bits - middle * sizes) / np.sqrt(sizes) for (bits, sizes), middle in zip(found, each)])
+        spread = 3 * float(np.median(np.abs(apart)))
+        roots = np.sqrt([sizes.sum() for _, sizes in found])
+        # Few documents leave more doubt about the longest codes of a language.
+        most = np.quantile(each - spread / roots, WITHIN_LIMIT, method="higher") * (ROOM + 1 / len(found))
+        limits[name] = (float(most), spread)
+    return limits
 
 
 def fit_languages(docs: DataFrame, language_column: str = "lang", id_column: str = "doc_id", text_column: str = "text",
@@ -124,15 +174,19 @@ def fit_languages(docs: DataFrame, language_column: str = "lang", id_column: str
     for language, text in sorted(tuple(r) for r in usable.join(F.broadcast(picked), id_column)
                                  .select(language_column, text_column).collect()):
         samples.setdefault(language, []).append(text)
-    return ContextTrees(samples)
+    model = ContextTrees(samples)
+    model.limits = code_limits(samples)
+    return model
 
 
 def identify_languages(docs: DataFrame, model: ContextTrees, text_column: str = "text",
                        keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``lang_score`` (0 to 1) and ``bits_per_byte`` of every whole text.
+    """``docs`` with ``lang_pred``, ``lang_score`` (0 to 1), ``bits_per_byte`` and ``lang_known`` of every whole text.
 
-    Texts that are null or hold no letter are ``und`` with score 0; of equally
-    likely languages the first by name wins; repeated rows score alike.
+    ``lang_known`` is false where half of the text takes more bits than texts in
+    ``lang_pred`` do: it is in none of the learnt languages.  Texts that are null
+    or hold no letter are ``und`` with score 0; of equally likely languages the
+    first by name wins; repeated rows score alike.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -141,8 +195,8 @@ def identify_languages(docs: DataFrame, model: ContextTrees, text_column: str =
 
         def compute(batch):
             found = [model.predict(t) for t in batch.column(text_column).to_pylist()]
-            return [pa.array(c, t) for c, t in zip(zip(*found), (pa.string(), pa.float64(), pa.float64()))]
+            return [pa.array(c, t) for c, t in zip(zip(*found), (pa.string(), pa.float64(), pa.float64(), pa.bool_()))]
 
         return compute
 
-    return append_columns(docs, "lang_pred string, lang_score double, bits_per_byte double", start, keep)
+    return append_columns(docs, "lang_pred string, lang_score double, bits_per_byte double, lang_known boolean", start, keep)

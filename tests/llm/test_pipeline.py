@@ -9,9 +9,21 @@ import pytest
 
 import corpus_pipeline
 
-pytestmark = pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR names no folder")
+needs_tokenizers = pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR names no folder")
 
 
+def test_documents_in_a_language_without_a_mark_go(spark):
+    # Made-up languages that share their letters.
+    r = random.Random(3)
+    words = {name: ["".join(r.choices("abdeginorstu", k=r.randint(2, 8))) for _ in range(60)] for name in ("xa", "xb", "xc")}
+    rows = [(k, " ".join(r.choices(words[name], k=r.randint(20, 200))), name) for k, name in enumerate(["xa", "xb", "xc"] * 40)]
+    docs = spark.createDataFrame([(k, t, None if name == "xc" or k % 4 == 0 else name) for k, t, name in rows],
+                                 "doc_id long, text string, lang string")
+    found = {x.doc_id: x.lang for x in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert found == {k: name for k, _, name in rows if name != "xc"}
+
+
+@needs_tokenizers
 def test_each_stage_takes_effect(spark, tmp_path):
     r = random.Random(6)
     words = ["".join(r.choices("abcdefghinorst", k=r.randint(2, 8))) for _ in range(400)]
