@@ -12,7 +12,7 @@ from formcast.llm.bpe import encode_documents, read_word_coder
 from formcast.llm.decontamination import decontaminate, find_item_windows
 from formcast.llm.html_text import extract_text, page_blocks
 from formcast.llm.language import fit_languages, identify_languages
-from formcast.llm.licenses import scan_licenses
+from formcast.llm.licenses import TEXTS, scan_licenses
 from formcast.llm.quality import fit_quality, score_quality
 from formcast.llm.token_counts import count_tokens, read_piece_merges
 
@@ -144,6 +144,22 @@ def test_licences_are_stated_or_inherited(spark):
                           ("ab/z", None, None, None), ("None", None, None, None), ("top", None, None, None)], key=str)
 
 
+def test_usual_notices_tags_and_licence_files_are_found(spark):
+    gpl = ("/* Tool.\n * Copyright (C) 2020 Someone\n *\n * This program is free software; you can redistribute it and/or modify\n"
+           " * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation; either version 2 "
+           "of the License, or\n * (at your option) any later version.\n */\n\nint main() { return 0; }\n")
+    full = {name: (TEXTS / f"{name}.txt").read_text() for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "LGPL-2.1", "Apache-2.0")}
+    mit = full["MIT"].split("\n\n")[2]
+    files = {"a/x.c": (gpl, "GPL-2.0"), "a/y.py": ("# SPDX-License-Identifier: MIT\ncode", "MIT"),
+             "a/z.rs": ("// SPDX-License-Identifier: (MIT OR Apache-2.0)\ncode", "(MIT OR Apache-2.0)"), "a/m.js": (mit, "MIT"),
+             **{f"{name}/LICENSE": (text, name) for name, text in full.items()}, **{f"{name}/x": ("code", name) for name in full},
+             # A licence of no known kind, made up for this test, hides the one above it.
+             "MIT/own/LICENSE": ("Only our customers may look at this.", None), "MIT/own/x": ("code", None),
+             "MIT/tools/license_check.py": ("code", "MIT"), "MIT/tools/x": ("code", "MIT")}
+    rows = scan_licenses(spark.createDataFrame([(p, t) for p, (t, _) in files.items()], "path string, text string")).collect()
+    assert {r.path: r.license for r in rows} == {p: name for p, (_, name) in files.items()}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
