@@ -1,8 +1,9 @@
 """Text quality by voting among labelled neighbours.
 
-A text is described by how its characters run together: counts of three
-consecutive character kinds (small, capital, digit, mark, ...), of words said
-again at once and of lines said again.  A latent semantic analysis of labelled
+A text is described by what it says and by how its characters run together: counts
+of three consecutive characters in any script, hashed, of three consecutive character
+kinds (small, capital, digit, mark, ...), of words said again at once and of lines
+said again.  A latent semantic analysis of labelled
 texts turns these counts into short vectors.  Every document is compared with all
 labelled vectors, and its nearest neighbours vote with their similarity.
 """
@@ -22,61 +23,97 @@ from formcast.llm.batches import append_columns, utf8_values
 KINDS = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t", "\n\r", ".", ",",
          "\"'()-:;/", "!?", "|", "#$%&*+<=>@[\\]^_`{}~")
 N_KINDS = len(KINDS) + 1
-N_TERMS = N_KINDS**3 + 2
+N_SURFACE = N_KINDS**3 + 2
+#: Hashed runs of three characters.
+HASH_BITS = 12
+N_TERMS = N_SURFACE + (1 << HASH_BITS)
+#: How characters run together, and what they say.
+SORTS = (slice(0, N_SURFACE), slice(N_SURFACE, N_TERMS))
 _KIND = np.zeros(256, np.int32)
 for _k, _chars in enumerate(KINDS, 1):
     _KIND[np.frombuffer(_chars.encode(), np.uint8)] = _k
 
 
-def surface_counts(text: bytes | None) -> np.ndarray:
+def term_counts(text: bytes | None) -> np.ndarray:
     """The counts of all terms in a whole text; zeros for null and empty texts."""
     if not text:
         return np.zeros(N_TERMS, np.float32)
     kinds = _KIND[np.frombuffer(b"\n" + text + b"\n", np.uint8)]
-    out = np.bincount((kinds[:-2] * N_KINDS + kinds[1:-1]) * N_KINDS + kinds[2:], minlength=N_TERMS).astype(np.float32)
+    surface = np.bincount((kinds[:-2] * N_KINDS + kinds[1:-1]) * N_KINDS + kinds[2:], minlength=N_SURFACE).astype(np.float32)
     words = text.split()
     lines = text.split(b"\n")
     # A word or line said again weighs as much as the characters of an average word or line.
-    out[-2] = sum(map(eq, words, words[1:])) * len(text) / max(1, len(words))
-    out[-1] = (len(lines) - len(set(lines))) * len(text) / len(lines)
-    return out
+    surface[-2] = sum(map(eq, words, words[1:])) * len(text) / max(1, len(words))
+    surface[-1] = (len(lines) - len(set(lines))) * len(text) / len(lines)
+    return np.concatenate([surface, _character_runs(text)])
+
+
+def _character_runs(text: bytes) -> np.ndarray:
+    """Counts of the hashed runs of three characters, whatever their case."""
+    chars = np.frombuffer(f" {text.decode(errors='replace').lower()} ".encode("utf-32-le", "replace"), np.uint32)
+    runs = (chars[:-2] * np.uint32(0x9E3779B1) ^ chars[1:-1]) * np.uint32(0x85EBCA6B) ^ chars[2:]
+    return np.bincount(runs * np.uint32(0xC2B2AE35) >> np.uint32(32 - HASH_BITS), minlength=1 << HASH_BITS).astype(np.float32)
 
 
 class NeighbourVote:
-    """Labelled texts as latent semantic vectors, and the vote of the nearest ones."""
+    """Labelled texts as latent semantic vectors, and the vote of the nearest ones.
+
+    The nearest texts in each sort of terms vote apart.  A sort counts by how well
+    it tells the label of each labelled text from the other ones.
+    """
 
     def __init__(self, counts: np.ndarray, labels: np.ndarray, dimensions: int = 32, neighbours: int = 7, seed: int = 0):
         self.labels = labels.astype(np.float32)
         self.neighbours = min(neighbours, len(labels))
         self.prior = float(self.labels.mean()) if len(labels) else 0.5
         self.weight = np.log((1 + len(labels)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
-        terms = self._terms(counts)
-        # Truncated singular value decomposition by subspace iteration.
-        basis = np.random.default_rng(seed).standard_normal((counts.shape[1], dimensions)).astype(np.float32)
-        for _ in range(8 if len(labels) else 0):
-            basis = np.linalg.qr(terms.T @ (terms @ basis))[0]
-        self.basis = basis
-        self.vectors = self._latent(terms)
-
-    def _terms(self, counts: np.ndarray) -> np.ndarray:
-        """Square roots of the shares of each term, weighted by its rarity."""
-        return np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1)) * self.weight
-
-    def _latent(self, terms: np.ndarray) -> np.ndarray:
-        latent = terms @ self.basis
+        self.bases, self.vectors, self.trust = [], [], []
+        for sort in SORTS:
+            terms = self._terms(counts, sort)
+            # Truncated singular value decomposition by subspace iteration.
+            basis = np.random.default_rng(seed).standard_normal((terms.shape[1], dimensions)).astype(np.float32)
+            for _ in range(8 if len(labels) else 0):
+                basis = np.linalg.qr(terms.T @ (terms @ basis))[0]
+            self.bases.append(basis)
+            self.vectors.append(self._latent(terms, basis))
+            self.trust.append(self._trust(self.vectors[-1]))
+
+    def _terms(self, counts: np.ndarray, sort: slice) -> np.ndarray:
+        """Square roots of the shares of each term among those of its sort, weighted by its rarity."""
+        counts = counts[:, sort]
+        return np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1)) * self.weight[sort]
+
+    def _latent(self, terms: np.ndarray, basis: np.ndarray) -> np.ndarray:
+        latent = terms @ basis
         return latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
 
-    def score(self, counts: np.ndarray) -> np.ndarray:
-        """The share of label 1 in the neighbours' votes; a text without characters gets the share in all labels."""
-        if not self.neighbours:
-            return np.full(len(counts), self.prior)
-        close = self._latent(self._terms(counts)) @ self.vectors.T
+    def _vote(self, close: np.ndarray) -> np.ndarray:
         nearest = np.argpartition(-close, self.neighbours - 1, axis=1)[:, :self.neighbours]
         votes = np.maximum(np.take_along_axis(close, nearest, 1), 0) ** 8
         total = votes.sum(1)
         with np.errstate(invalid="ignore", divide="ignore"):
             share = (votes * self.labels[nearest]).sum(1) / total
-        return np.where((total > 0) & (counts.sum(1) > 0), np.clip(share, 0, 1), self.prior).astype(np.float64)
+        return np.where(total > 0, np.clip(share, 0, 1), self.prior)
+
+    def _trust(self, vectors: np.ndarray) -> float:
+        """What the votes for all labelled texts but the voters' own add to the precision of the mean label."""
+        if not len(vectors):
+            return 1.0
+        votes = []
+        for i in range(0, len(vectors), 512):
+            close = vectors[i:i + 512] @ vectors.T
+            np.fill_diagonal(close[:, i:], 0)
+            votes.append(self._vote(close))
+        error = float(np.mean((np.concatenate(votes) - self.labels) ** 2)) + 1e-4
+        return max(1 / error - 1 / (self.prior * (1 - self.prior) + 1e-4), 1e-3)
+
+    def score(self, counts: np.ndarray) -> np.ndarray:
+        """The share of label 1 in the neighbours' votes; a text without characters gets the share in all labels."""
+        if not self.neighbours:
+            return np.full(len(counts), self.prior)
+        votes = [self._vote(self._latent(self._terms(counts, sort), basis) @ vectors.T)
+                 for sort, basis, vectors in zip(SORTS, self.bases, self.vectors)]
+        return np.where(counts.sum(1) > 0, np.average(votes, axis=0, weights=self.trust), self.prior).astype(np.float64)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label_column: str = "quality", id_column: str = "doc_id",
@@ -92,12 +129,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_column: str = "quality
     labelled = docs.select(id_column, text_column).join(F.broadcast(picked), id_column).select("_label", text_column)
 
     def start():
-        return lambda batch: [[surface_counts(t).astype(np.float32).tobytes() for t in utf8_values(batch, text_column)]]
+        return lambda batch: [[term_counts(t).astype(np.float32).tobytes() for t in utf8_values(batch, text_column)]]
 
     rows = append_columns(labelled, "counts binary", start, ["_label"]).limit(2 * max_labelled).collect()
-    rows.sort(key=lambda r: (r[0], bytes(r[1])))
-    counts = np.frombuffer(b"".join(bytes(r[1]) for r in rows), np.float32).reshape(-1, N_TERMS)
-    return NeighbourVote(counts, np.array([r[0] for r in rows], np.float32))
+    rows.sort(key=lambda r: (r[0], r[1]))
+    labels_of = np.array([r[0] for r in rows], np.float32)
+    counts = np.empty((len(rows), N_TERMS), np.float32)
+    for k in range(len(rows) - 1, -1, -1):
+        counts[k] = np.frombuffer(rows.pop()[1], np.float32)
+    return NeighbourVote(counts, labels_of)
 
 
 def score_quality(docs: DataFrame, model: NeighbourVote, text_column: str = "text",
@@ -114,7 +154,7 @@ def score_quality(docs: DataFrame, model: NeighbourVote, text_column: str = "tex
 
         def compute(batch):
             texts = utf8_values(batch, text_column)
-            return [pa.array(np.concatenate([model.score(np.stack([surface_counts(t) for t in texts[i:i + block]]))
+            return [pa.array(np.concatenate([model.score(np.stack([term_counts(t) for t in texts[i:i + block]]))
                                              for i in range(0, len(texts), block)]))]
 
         return compute

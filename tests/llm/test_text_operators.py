@@ -105,6 +105,17 @@ def test_quality_votes_tell_shouting_from_prose(spark):
     assert {r.quality_score for r in score_quality(docs, unlabelled).collect()} == {0.5}
 
 
+@pytest.mark.parametrize("first, space", [("a", " "), ("а", " "), ("一", "")])
+def test_quality_votes_tell_texts_by_their_words(spark, first, space):
+    # Made-up words of one script, with the same punctuation in good and bad texts.
+    r = random.Random(4)
+    words = [["".join(chr(ord(first) + r.randrange(20)) for _ in range(r.randint(2, 7))) for _ in range(80)] for _ in range(2)]
+    docs = table(spark, [space.join(r.choices(words[k % 2], k=r.randint(30, 90))) + "." for k in range(300)])
+    labels = spark.createDataFrame([(k, k % 2) for k in range(150)], "doc_id long, quality int")
+    scores = {x.doc_id: x.quality_score for x in score_quality(docs, fit_quality(docs, labels)).collect()}
+    assert all((scores[k] > 0.5) == (k % 2 == 1) for k in range(150, 300))
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     of = {"xa": ["the", "thing", "with", "that"], "xb": ["und", "nicht", "schön", "über"], "xc": ["qué", "ción", "los", "llá"]}
     rows = [(k, t, name) for k, (name, t) in enumerate((n, t) for n, w in of.items() for t in random_texts(60, w, 30))]
