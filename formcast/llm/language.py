@@ -159,20 +159,27 @@ def code_limits(samples: dict[str, list[str]]) -> dict[str, tuple[float, float]]
 
 
 def fit_languages(docs: DataFrame, language_column: str = "lang", id_column: str = "doc_id", text_column: str = "text",
-                  max_documents: int = 200, max_bytes: int = 50_000) -> ContextTrees:
-    """Learn from at most ``max_documents`` whole documents of each language, of up to ``max_bytes`` each.
+                  max_documents: int = 200, max_bytes: int = 4_000_000) -> ContextTrees:
+    """Learn from at most ``max_documents`` documents and ``max_bytes`` bytes of each language.
 
-    The documents are picked by a hash of their ids.  Rows without a language,
-    id or text are left out; without any others, every text is undetermined.
+    The documents are picked by a hash of their ids, whatever their length; the one
+    that reaches ``max_bytes`` is learnt up to there, so every marked language is
+    learnt.  Rows without a language, id or text are left out; without any others,
+    every text is undetermined.
     """
-    usable = docs.where(F.col(language_column).isNotNull() & F.col(id_column).isNotNull()
-                        & F.octet_length(text_column).between(1, max_bytes))
+    usable = docs.where(F.col(language_column).isNotNull() & F.col(id_column).isNotNull() & (F.octet_length(text_column) > 0))
     order = Window.partitionBy(language_column).orderBy(F.xxhash64(id_column), id_column)
     picked = (usable.select(id_column, language_column).withColumn("_rank", F.row_number().over(order))
-              .where(F.col("_rank") <= max_documents).select(id_column).distinct())
+              .where(F.col("_rank") <= max_documents).select(id_column, language_column).distinct())
+    # Rows with one id and language count once.
+    texts = (usable.select(id_column, language_column, F.substring(F.col(text_column).cast("binary"), 1, max_bytes).alias("_text"))
+             .join(F.broadcast(picked), [id_column, language_column])
+             .groupBy(id_column, language_column).agg(F.min("_text").alias("_text")))
+    before = F.coalesce(F.sum(F.octet_length("_text")).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    learnt = (texts.withColumn("_left", (max_bytes - before).cast("int")).where("_left > 0")
+              .select(language_column, F.substring("_text", F.lit(1), F.col("_left"))))
     samples: dict[str, list[str]] = {}
-    for language, text in sorted(tuple(r) for r in usable.join(F.broadcast(picked), id_column)
-                                 .select(language_column, text_column).collect()):
+    for language, text in sorted((r[0], bytes(r[1]).decode(errors="ignore")) for r in learnt.collect()):
         samples.setdefault(language, []).append(text)
     model = ContextTrees(samples)
     model.limits = code_limits(samples)

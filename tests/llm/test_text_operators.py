@@ -129,6 +129,16 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert {r.lang_pred for r in untaught} == {"und"}
 
 
+def test_languages_of_long_documents_only_are_learnt(spark):
+    words = {"xa": ["the", "thing", "with", "that"], "xb": ["und", "nicht", "schön", "über"]}
+    rows = [(k, " ".join(random.Random(k).choices(words[name], k=20_000 if name == "xb" else 50)), name)
+            for k, name in enumerate(["xa", "xb"] * 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for limit in (4_000_000, 3_001):
+        found = identify_languages(docs, fit_languages(docs, max_bytes=limit)).collect()
+        assert all(r.lang_pred == r.lang for r in found)
+
+
 def test_page_text_is_the_article(spark):
     # Made-up pages with the usual parts around an article.
     page = ("<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a>Home</a></li></ul></nav>"
