@@ -17,6 +17,7 @@ from formcast.llm.quality import fit_quality, score_quality
 from formcast.llm.sharding import assign_shards
 from formcast.llm.token_counts import count_tokens, read_piece_merges
 from formcast.llm.top_k import largest_inner_products
+from formcast.llm.whitening import whiten_vectors
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +96,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every stored web page as plain text."""
     return extract_text(read_columns(spark, data_dir, "pages", "page_id", "url", "html"), keep=["page_id", "url"])
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector in up to eight uncorrelated components of unit variance."""
+    return whiten_vectors(read_columns(spark, data_dir, "embeddings", "vec_id", "embedding"), components=8, offset=100_000)
