@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,13 @@ from formcast.llm.html_text import extract_text
 from formcast.llm.language import fit_languages, identify_languages
 from formcast.llm.near_duplicates import group_near_duplicates
 from formcast.llm.quality import fit_quality, score_quality
+from formcast.llm.ranked_search import search_texts
 from formcast.llm.sharding import assign_shards
 from formcast.llm.token_counts import count_tokens, read_piece_merges
+from formcast.llm.token_files import read_byte_coder, read_documents, write_token_files
 from formcast.llm.top_k import largest_inner_products
 from formcast.llm.whitening import whiten_vectors
+from formcast.session import storage_dir
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +105,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector in up to eight uncorrelated components of unit variance."""
     return whiten_vectors(read_columns(spark, data_dir, "embeddings", "vec_id", "embedding"), components=8, offset=100_000)
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's ids lie in newly written token files, and the checksum of what is read back."""
+    path = storage_dir(spark, "corpus", uuid.uuid4().hex, "tokens")
+    write_token_files(read_columns(spark, data_dir, "documents", "doc_id", "text"),
+                      read_byte_coder(tokenizer_file("byte_bpe_50k.json")), path)
+    return read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def item_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by their words."""
+    return search_texts(read_columns(spark, data_dir, "documents", "doc_id", "text"),
+                        read_columns(spark, data_dir, "benchmark", "item_id", "text"))
