@@ -17,6 +17,14 @@ def read_columns(spark, data_dir: str, table: str, *columns: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table)).select(*columns)
 
 
+def set_apart(df: DataFrame, *named: str) -> DataFrame:
+    """``df`` with every column but ``named`` under a name that no new column has.
+
+    ``.select(*apart.columns).toDF(*df.columns)`` gives a result its own names back.
+    """
+    return df.toDF(*[c if c in named else f"own column {k}" for k, c in enumerate(df.columns)])
+
+
 def append_columns(df: DataFrame, ddl: str, start: Callable[[], Callable[[pa.RecordBatch], list]],
                    keep: list[str] | None = None) -> DataFrame:
     """``df`` with the columns of ``ddl``, computed batch by batch without a shuffle.

@@ -13,7 +13,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formcast.llm.batches import append_columns, utf8_values
+from formcast.llm.batches import append_columns, set_apart, utf8_values
 from formcast.session import materialize
 
 # Words are runs of ASCII letters and digits and of all non-ASCII characters;
@@ -224,9 +224,11 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, max_cover
 
     Passages covered by item windows are cut out of the text.  A document whose
     words are covered to more than ``max_coverage`` goes as a whole.  Documents
-    without such passages, null and empty ones among them, stay as they are.
+    without such passages, null and empty ones among them, stay as they are, and so do all
+    other columns, whatever their names.
     """
-    found = find_item_windows(docs, items, window, text_column, **options)
+    own = set_apart(docs, text_column)
+    found = find_item_windows(own, items, window, text_column, **options)
     text = F.when(F.col("n_hit") > 0, _without(F.col(text_column), F.col("hit_chars"))).otherwise(F.col(text_column))
     return (found.where(F.col("n_hit") <= F.lit(max_coverage) * F.col("n_words"))
-            .withColumn(text_column, text).select(*docs.columns))
+            .withColumn(text_column, text).select(*own.columns).toDF(*docs.columns))

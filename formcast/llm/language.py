@@ -159,13 +159,14 @@ def code_limits(samples: dict[str, list[str]]) -> dict[str, tuple[float, float]]
 
 
 def fit_languages(docs: DataFrame, language_column: str = "lang", id_column: str = "doc_id", text_column: str = "text",
-                  max_documents: int = 200, max_bytes: int = 4_000_000) -> ContextTrees:
+                  max_documents: int = 200, max_bytes: int = 4_000_000, with_limits: bool = True) -> ContextTrees:
     """Learn from at most ``max_documents`` documents and ``max_bytes`` bytes of each language.
 
     The documents are picked by a hash of their ids, whatever their length; the one
     that reaches ``max_bytes`` is learnt up to there, so every marked language is
     learnt.  Rows without a language, id or text are left out; without any others,
-    every text is undetermined.
+    every text is undetermined.  ``with_limits`` also learns how long the codes of each language
+    get, which takes several trial models; without it every text counts as in a learnt language.
     """
     usable = docs.where(F.col(language_column).isNotNull() & F.col(id_column).isNotNull() & (F.octet_length(text_column) > 0))
     order = Window.partitionBy(language_column).orderBy(F.xxhash64(id_column), id_column)
@@ -182,7 +183,8 @@ def fit_languages(docs: DataFrame, language_column: str = "lang", id_column: str
     for language, text in sorted((r[0], bytes(r[1]).decode(errors="ignore")) for r in learnt.collect()):
         samples.setdefault(language, []).append(text)
     model = ContextTrees(samples)
-    model.limits = code_limits(samples)
+    if with_limits:
+        model.limits = code_limits(samples)
     return model
 
 

@@ -62,14 +62,24 @@ class NeighbourVote:
     it tells the label of each labelled text from the other ones.
     """
 
-    def __init__(self, counts: np.ndarray, labels: np.ndarray, dimensions: int = 32, neighbours: int = 7, seed: int = 0):
+    def __init__(self, texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, dimensions: int = 32,
+                 neighbours: int = 7, seed: int = 0):
+        """``texts`` holds each labelled text's terms, rising, and their counts."""
         self.labels = labels.astype(np.float32)
         self.neighbours = min(neighbours, len(labels))
         self.prior = float(self.labels.mean()) if len(labels) else 0.5
-        self.weight = np.log((1 + len(labels)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
+        holding = np.zeros(N_TERMS, np.int64)
+        for terms, _ in texts:
+            holding[terms] += 1
+        self.weight = np.log((1 + len(labels)) / (1 + holding)).astype(np.float32) + 1
         self.bases, self.vectors, self.trust = [], [], []
+        # One sort of terms at a time is spread out into a matrix.
         for sort in SORTS:
-            terms = self._terms(counts, sort)
+            counts = np.zeros((len(texts), sort.stop - sort.start), np.float32)
+            for row, (terms, values) in zip(counts, texts):
+                own = slice(*np.searchsorted(terms, (sort.start, sort.stop)))
+                row[terms[own] - sort.start] = values[own]
+            terms = self._weigh(counts, sort)
             # Truncated singular value decomposition by subspace iteration.
             basis = np.random.default_rng(seed).standard_normal((terms.shape[1], dimensions)).astype(np.float32)
             for _ in range(8 if len(labels) else 0):
@@ -77,11 +87,14 @@ class NeighbourVote:
             self.bases.append(basis)
             self.vectors.append(self._latent(terms, basis))
             self.trust.append(self._trust(self.vectors[-1]))
+            del counts, terms
 
-    def _terms(self, counts: np.ndarray, sort: slice) -> np.ndarray:
-        """Square roots of the shares of each term among those of its sort, weighted by its rarity."""
-        counts = counts[:, sort]
-        return np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1)) * self.weight[sort]
+    def _weigh(self, counts: np.ndarray, sort: slice) -> np.ndarray:
+        """Square roots of the shares of each term among those of its sort, weighted by its rarity, in place of the counts."""
+        counts /= np.maximum(counts.sum(1, keepdims=True), 1)
+        np.sqrt(counts, out=counts)
+        counts *= self.weight[sort]
+        return counts
 
     def _latent(self, terms: np.ndarray, basis: np.ndarray) -> np.ndarray:
         latent = terms @ basis
@@ -111,7 +124,7 @@ class NeighbourVote:
         """The share of label 1 in the neighbours' votes; a text without characters gets the share in all labels."""
         if not self.neighbours:
             return np.full(len(counts), self.prior)
-        votes = [self._vote(self._latent(self._terms(counts, sort), basis) @ vectors.T)
+        votes = [self._vote(self._latent(self._weigh(counts[:, sort].copy(), sort), basis) @ vectors.T)
                  for sort, basis, vectors in zip(SORTS, self.bases, self.vectors)]
         return np.where(counts.sum(1) > 0, np.average(votes, axis=0, weights=self.trust), self.prior).astype(np.float64)
 
@@ -120,24 +133,27 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_column: str = "quality
                 text_column: str = "text", max_labelled: int = 4096) -> NeighbourVote:
     """Learn from at most ``max_labelled`` labelled documents, picked by a hash of their ids.
 
-    Rows without a label or id are left out.  Without any labelled document
-    every text later scores 0.5.
+    Rows without a label or id are left out.  Of documents with one id, one text counts,
+    always the same.  Without any labelled document every text later scores 0.5.
     """
     picked = (labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
-              .select(id_column, F.col(label_column).alias("_label"))
-              .orderBy(F.xxhash64(id_column), id_column, "_label").limit(max_labelled))
-    labelled = docs.select(id_column, text_column).join(F.broadcast(picked), id_column).select("_label", text_column)
+              .select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
+              .orderBy(F.xxhash64("id"), "id", "label").limit(max_labelled))
+    texts = (docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+             .join(F.broadcast(picked.select("id").distinct()), "id")
+             .groupBy("id").agg(F.min_by("text", F.struct(F.xxhash64("text"), "text")).alias("text")))
 
     def start():
-        return lambda batch: [[term_counts(t).astype(np.float32).tobytes() for t in utf8_values(batch, text_column)]]
-
-    rows = append_columns(labelled, "counts binary", start, ["_label"]).limit(2 * max_labelled).collect()
-    rows.sort(key=lambda r: (r[0], r[1]))
-    labels_of = np.array([r[0] for r in rows], np.float32)
-    counts = np.empty((len(rows), N_TERMS), np.float32)
-    for k in range(len(rows) - 1, -1, -1):
-        counts[k] = np.frombuffer(rows.pop()[1], np.float32)
-    return NeighbourVote(counts, labels_of)
+        def compute(batch):
+            counts = [term_counts(t) for t in utf8_values(batch, "text")]
+            held = [np.flatnonzero(c).astype(np.int32) for c in counts]
+            return [[h.tobytes() for h in held], [c[h].tobytes() for c, h in zip(counts, held)]]
+        return compute
+
+    rows = append_columns(texts.join(F.broadcast(picked), "id"), "terms binary, counts binary", start, ["id", "label"]).collect()
+    rows.sort(key=lambda r: (r["id"], r["label"]))
+    return NeighbourVote([(np.frombuffer(r["terms"], np.int32), np.frombuffer(r["counts"], np.float32)) for r in rows],
+                         np.array([r["label"] for r in rows], np.float32))
 
 
 def score_quality(docs: DataFrame, model: NeighbourVote, text_column: str = "text",

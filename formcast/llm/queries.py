@@ -81,7 +81,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learnt from the language marks of two thirds of the ids."""
     docs = read_columns(spark, data_dir, "documents", "doc_id", "text", "lang")
-    model = fit_languages(docs.where(_bucket("doc_id", 3) != 1))
+    model = fit_languages(docs.where(_bucket("doc_id", 3) != 1), with_limits=False)
     return identify_languages(docs.select("doc_id", "text"), model, keep=["doc_id"]).select(
         "doc_id", (_bucket("doc_id", 3) == 1).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formcast.llm.batches import set_apart
 from formcast.session import materialize
 
 ROUNDS = 6
@@ -68,15 +69,16 @@ def assign_shards(df: DataFrame, key: str, n_shards: int, seed: int = 0) -> Data
     Only the rows and their order by ``key`` decide, so the result is the same
     for any partitioning of the input.  Null and repeated keys and repeated rows
     get places of their own.  Existing columns named ``shard`` or ``slot`` give
-    way to the new ones.  An empty table stays empty.
+    way to the new ones, all others stay.  An empty table stays empty.
     """
-    df = df.drop("shard", "slot", "row_number")
-    numbered, n = number_rows(df, key)
+    order = df.select(F.col(key).alias("order"), *[F.col(c) for c in df.columns if c.lower() not in ("shard", "slot")])
+    own = set_apart(order)
+    numbered, n = number_rows(own, own.columns[0])
 
     @F.pandas_udf("long")
     def place(numbers: pd.Series) -> pd.Series:
         return pd.Series(permute(numbers.to_numpy(), n, seed))
 
     placed = numbered.withColumn("_place", place("row_number"))
-    return placed.select(*df.columns, (F.col("_place") % n_shards).cast("int").alias("shard"),
-                         F.expr(f"_place div {n_shards}").alias("slot"))
+    return placed.select(*own.columns[1:], (F.col("_place") % n_shards).cast("int").alias("shard"),
+                         F.expr(f"_place div {n_shards}").alias("slot")).toDF(*order.columns[1:], "shard", "slot")

@@ -8,6 +8,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from formcast.llm.sharding import assign_shards
 
 needs_tokenizers = pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR names no folder")
 
@@ -23,6 +24,20 @@ def test_documents_in_a_language_without_a_mark_go(spark):
     assert found == {k: name for k, _, name in rows if name != "xc"}
 
 
+def test_columns_of_documents_survive_whatever_their_names(spark, tmp_path):
+    # Made-up rows whose extra columns have names that the operators give to new columns.
+    text = "Plain words stand here for a text of some length, one after the other."
+    names = "quality_score n_hit n_words hit_items lang_pred lang_score lang_known bits_per_byte _part _place row_number".split()
+    docs = spark.createDataFrame([(k, text, "en", len(text), *[77] * len(names)) for k in range(4)],
+                                 f"doc_id long, text string, lang string, n_chars long, {', '.join(f'{n} int' for n in names)}")
+    spark.createDataFrame([(0, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "other words")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for stage in (corpus_pipeline.keep_good_quality, corpus_pipeline.keep_known_languages, corpus_pipeline.remove_benchmark_passages):
+        assert sorted(stage(spark, docs, str(tmp_path)).collect()) == sorted(docs.collect())
+    placed = assign_shards(docs, "doc_id", 2)
+    assert sorted(placed.drop("shard", "slot").collect()) == sorted(docs.collect())
+
+
 @needs_tokenizers
 def test_each_stage_takes_effect(spark, tmp_path):
     r = random.Random(6)
