@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.llm.batches import read_columns
+from formcast.llm.batches import read_columns, set_apart
 from formcast.llm.bpe import encode_documents, read_word_coder
 from formcast.llm.decontamination import decontaminate
 from formcast.llm.language import fit_languages, identify_languages
@@ -30,7 +30,9 @@ LEAST_QUALITY = 0.3
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that resemble those labelled as good; the labels come with the documents."""
     model = fit_quality(docs, read_columns(spark, data_dir, "labels", "doc_id", "quality"))
-    return score_quality(docs, model).where(F.col("quality_score") >= LEAST_QUALITY).select(*docs.columns)
+    own = set_apart(docs, "text")
+    kept = score_quality(own, model).where(F.col("quality_score") >= LEAST_QUALITY)
+    return kept.select(*own.columns).toDF(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,11 +43,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     only texts without a letter go.
     """
     model = fit_languages(docs)
-    found = identify_languages(docs, model)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
+    own = set_apart(docs, "text", "lang")
+    found = identify_languages(own, model)
     return (found.where((F.col("lang_pred") != "und") & (F.col("lang").isNotNull() | F.col("lang_known")))
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
+            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*own.columns).toDF(*docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
