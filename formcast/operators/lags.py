@@ -164,7 +164,12 @@ def team_lag_table(panel: DataFrame, lags=TEAM_LAGS) -> DataFrame:
     branches prune columns differently, so their exchanges are not reused and
     the round rows would otherwise be de-duplicated and shuffled twice.
     """
-    prefix = team_prefix(materialize(team_match_totals(panel)))
+    return form_table(materialize(team_match_totals(panel)), lags)
+
+
+def form_table(totals: DataFrame, lags=TEAM_LAGS) -> DataFrame:
+    """The form before each match, of the team and as ``opp_*`` of its opponent, from stored team-match totals."""
+    prefix = team_prefix(totals)
     targets = prefix.select(*MATCH_KEY, F.col("idx").alias("_pos"))
     team = form_before(prefix, targets, lags).drop("_pos")
     names = team_lag_names(lags, opponent=False)
@@ -172,6 +177,27 @@ def team_lag_table(panel: DataFrame, lags=TEAM_LAGS) -> DataFrame:
     return with_mirror(team, names, {n: f"opp_{n}" for n in names})
 
 
+def feature_form_table(panel: DataFrame, features: dict[str, str], lags=TEAM_LAGS) -> DataFrame:
+    """Team form from any player columns, all summed up in one pass over the panel.
+
+    ``features`` maps a column to the name of its form: ``{name}_k`` is what the team made per game
+    over the last k matches, ``{name}_against_k`` what its opponents made against it, and ``opp_*``
+    the same of the match's opponent.  Nulls are skipped, a match with nulls alone counts 0.
+    """
+    # Decimals add up to the same total in any order.
+    totals = materialize(panel.filter(F.col("team").isNotNull() & F.col("opponent_team").isNotNull()).groupBy(*MATCH_KEY).agg(
+        *[sum0(F.col(c).cast("decimal(18,4)")).alias(c) for c in features]))
+    out = None
+    for column, name in features.items():
+        own = totals.select(*MATCH_KEY, F.col(column).alias("points"))
+        form = form_table(materialize(with_mirror(own, ["points"], {"points": "conceded"})), lags)
+        form = form.select(*MATCH_KEY, *[
+            F.col(f"{side}{old}_pg_last_{k}").alias(f"{side}{name}{new}_{k}")
+            for side in ("", "opp_") for old, new in (("team", ""), ("conceded", "_against")) for k in lags])
+        out = form if out is None else out.join(form, list(MATCH_KEY))
+    return out
+
+
 def team_lag_names(lags=TEAM_LAGS, opponent: bool = True) -> list[str]:
     own = [f"{name}_pg_last_{k}" for k in lags for name in ("team", "conceded")]
     return own + ([f"opp_{n}" for n in own] if opponent else [])

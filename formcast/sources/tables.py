@@ -58,8 +58,12 @@ LOG_PAGES_DDL = "page_id bigint, url string, fetched_at timestamp_ntz, html stri
 
 SITE_PLAYERS_DDL = "site_code string, element bigint"
 
+AVAILABILITY_NOTES_DDL = "element bigint, season string, noted_at timestamp_ntz, chance string"
+
 SCHEMAS = {
     "gw_rows": GW_ROWS_DDL,
+    "late_rows": GW_ROWS_DDL,
+    "availability_notes": AVAILABILITY_NOTES_DDL,
     "squad_players": SQUAD_PLAYERS_DDL,
     "clubs": CLUBS_DDL,
     "fixture_list": FIXTURE_LIST_DDL,

@@ -1,29 +1,25 @@
 """Streaming team match totals that stay correct under late and repeated loads.
 
-Each micro-batch is merged into a stored table of the latest row per
-(element, fixture), partitioned by (season, gw).  Only the partitions the
-batch touches are read, merged (latest ``loaded_at`` wins; copies collapse)
-and rewritten, and the team totals of exactly those partitions are
-recomputed from the merged rows.  A re-load therefore replaces the earlier
-value instead of adding to it, and replaying a batch after a failure gives
-the same tables, which together with the stream checkpoint makes restarts
-free of double counting.  A fixture's (season, gw) is fixed, so a key never
-moves between partitions.
+Each micro-batch is merged into the stored panel of the latest row per (element, fixture).
+The rounds of the new rows, and those that held older rows of the same matches, are
+rewritten, and the team totals of exactly these rounds are computed anew.  A re-load
+therefore replaces the earlier value instead of adding to it, also when the match has moved
+to another round.  Replaying a batch after a failure gives the same tables, which together
+with the stream checkpoint makes restarts free of double counting.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formcast.functions.columns import sum0
 from formcast.operators.lags import MATCH_KEY
-from formcast.operators.panel import PANEL_KEY
-from formcast.sources.files import path_exists, read_stored, write_partitions
+from formcast.sources.files import read_stored, write_partitions
+from formcast.sources.panel_store import PARTS, merge_loads, with_marks
 from formcast.streaming.source import read_rounds_stream
 
-PARTS = ["season", "gw"]
 TOTAL_COLUMNS = ("team", "season", "gw", "kickoff_time", "opponent_team", "points", "n_players")
 TOTALS_SCHEMA = T.StructType([
     T.StructField("team", T.StringType()), T.StructField("kickoff_time", T.StringType()),
@@ -33,11 +29,6 @@ TOTALS_SCHEMA = T.StructType([
 ])
 
 
-def latest_rows(rows: DataFrame) -> DataFrame:
-    spec = Window.partitionBy(*PANEL_KEY).orderBy(F.col("loaded_at").desc())
-    return rows.withColumn("_rn", F.row_number().over(spec)).filter("_rn = 1").drop("_rn")
-
-
 def team_totals(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*MATCH_KEY).agg(
         sum0(F.col("total_points")).cast("bigint").alias("points"),
@@ -45,20 +36,9 @@ def team_totals(rows: DataFrame) -> DataFrame:
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, latest_path: str, totals_path: str) -> None:
-    """Upsert one micro-batch into the latest-row table and refresh the touched totals."""
-    incoming = latest_rows(batch)
-    touched = incoming.select(*PARTS).distinct()
-    if path_exists(spark, latest_path):
-        stored = read_stored(spark, latest_path, incoming.schema)
-        # At most one row per (season, round) of the calendar: a bounded broadcast.
-        stored = stored.join(F.broadcast(touched), PARTS, "left_semi")
-        merged = latest_rows(stored.unionByName(incoming))
-    else:
-        merged = incoming
-    # Materialise before overwriting the partitions it was read from.
-    merged = merged.checkpoint()
-    write_partitions(merged, latest_path, PARTS)
-    write_partitions(team_totals(merged).select(*TOTAL_COLUMNS), totals_path, PARTS)
+    """Merge one micro-batch into the stored panel and refresh the totals of the touched rounds."""
+    merged, touched = merge_loads(spark, batch, latest_path)
+    write_partitions(with_marks(team_totals(merged).select(*TOTAL_COLUMNS), touched), totals_path, PARTS)
 
 
 def run_team_totals(spark: SparkSession, source: str, state_dir: str,
@@ -76,4 +56,5 @@ def run_team_totals(spark: SparkSession, source: str, state_dir: str,
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return read_stored(spark, totals_path, TOTALS_SCHEMA).select(*TOTAL_COLUMNS)
+    # Only the mark of an empty round has no points.
+    return read_stored(spark, totals_path, TOTALS_SCHEMA).where("points is not null").select(*TOTAL_COLUMNS)

@@ -48,7 +48,7 @@ def odd_dir() -> str:
 
 
 TABLES = ("gw_rows", "squad_players", "clubs", "fixture_list", "club_values",
-          "name_links", "past_seasons", "stat_pages", "log_pages", "site_players")
+          "name_links", "past_seasons", "stat_pages", "log_pages", "site_players", "late_rows", "availability_notes")
 
 
 def duckdb_rows(data_dir: str, sql: str):
