@@ -25,6 +25,7 @@ from formcast.llm.batches import append_columns
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 479, 24, 16
 INPUT = PATH_SIZE + WORD_SIZE + 3
+PLACES = 3
 # Comments and elements whose content is no text of the page, then tags, then text.
 _PART = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
@@ -89,13 +90,16 @@ def page_blocks(page: str | None) -> list[tuple[tuple[str, ...], str, float]]:
     return blocks
 
 
-@lru_cache(200_000)
+@lru_cache(20_000)  # about 40 MB
 def _path_vector(path: tuple[str, ...]) -> np.ndarray:
+    """Names of tags, classes and ids, each in several places with signs, so that no two names look alike."""
     out = np.zeros(PATH_SIZE, np.float32)
     for depth, element in enumerate(reversed(path)):
         for name in re.findall("[a-z0-9]+", element):
-            out[zlib.crc32(name.encode()) % PATH_SIZE] += 1 if depth < 3 else 0.5
-    return np.minimum(out, 2)
+            for k in range(PLACES):
+                place, odd = divmod(zlib.crc32(b"%d %s" % (k, name.encode())), 2)
+                out[place % PATH_SIZE] += (1 if odd else -1) * (1 if depth < 3 else 0.5)
+    return np.clip(out, -2, 2)
 
 
 def block_features(blocks: list[tuple[tuple[str, ...], str, float]]) -> np.ndarray:
@@ -222,6 +226,12 @@ OTHER_PARTS = {
 }
 ARTICLE = ("article", "article", "article", "main", "article.post", "div.content", "div.article", "div.post", "div.entry content",
            "div.article body", "section.story", "div.main", "div.text", "main.content", "div.post body")
+# Names that say how an element looks and not what it is.
+LOOKS = ("row", "col", "col md 8", "col 12", "container", "container fluid", "wrapper", "inner", "mx auto", "max w 3xl", "mt 8", "px 4",
+         "prose", "flex", "grid", "block", "box", "section", "clearfix", "large", "span8", "left", "right", "wide", "card", "card body")
+# Elements that name who wrote a comment, and when.
+WRITERS = ("span.author", "cite", "strong", "b", "a.user", "div.name", "h4", "span.comment author", "div.avatar", "time", "span.date",
+           "p.meta", "div.comment meta", "div")
 INSIDE = "\ue000"  # marks the article's words while a layout is made
 
 
@@ -231,16 +241,30 @@ def made_up_page(r: np.random.Generator) -> str:
         n = int(np.exp(r.uniform(0, np.log(most))))
         return " ".join(mark + "".join(map(chr, r.integers(97, 123, r.integers(1, 10)))) for _ in range(n)) + r.choice([".", ""])
 
-    def element(kind: str, content: str) -> str:
+    def looks() -> str:
+        return r.choice(LOOKS) if r.random() < 0.6 else "".join(map(chr, r.integers(97, 123, r.integers(1, 9))))
+
+    def element(kind: str, content: str, plain: float = 0.0) -> str:
+        """An element; with the chance ``plain`` its names don't say what it is."""
         tag, _, names = kind.partition(".")
+        if r.random() < plain:
+            tag, names = "div", ""
+        if r.random() < 0.5:
+            names = " ".join([names, *(looks() for _ in range(r.integers(1, 5)))]).strip()
         where = f' {r.choice(["class", "id"])}="{names}"' if names else ""
-        return f"<{tag}{where}>{content}</{tag}>"
+        out = f"<{tag}{where}>{content}</{tag}>"
+        return f'<div class="{looks()}">{out}</div>' if r.random() < 0.2 else out
 
     def other(part: str) -> str:
         if part in ("menu", "share"):
             content = "<ul>" + "".join(f"<li><a>{words(4)}</a></li>" for _ in range(r.integers(1, 9))) + "</ul>"
         elif part == "form":
             content = f"<label>{words(5)}</label><input><button>{words(3)}</button><p>{words(20)}</p>"
+        elif part == "comments" and r.random() < 0.7:
+            content = f"<h3>{words(4)}</h3>" * int(r.random() < 0.5) + "".join(
+                element(r.choice(["div.comment", "li", "li.comment", "div", "article.comment"]),
+                        element(r.choice(WRITERS), words(3)) + r.choice(["<p>{}</p>", "{}", "<div>{}</div>"]).format(words(60))
+                        + r.choice(["", f"<a>{words(2)}</a>"])) for _ in range(r.integers(1, 6)))
         else:
             content = "".join(r.choice(["{}", "<p>{}</p>", "<div>{}</div>", "<h3>{}</h3>", "<li>{}</li>", "<p><a>{}</a></p>"])
                               .format(words(80)) for _ in range(r.integers(1, 6)))
@@ -256,7 +280,7 @@ def made_up_page(r: np.random.Generator) -> str:
         body.append(kind.format(words(150, INSIDE)))
         if r.random() < 0.06:
             body.append(other(r.choice(["advert", "sidebar", "share", "notice", "form"])))
-    article = element(r.choice(ARTICLE), "".join(body) + (other("comments") if r.random() < 0.15 else ""))
+    article = element(r.choice(ARTICLE), "".join(body) + (other("comments") if r.random() < 0.15 else ""), plain=0.5)
     if r.random() < 0.3:
         article = element(r.choice(["div", "div.page", "div.wrapper", "main", "div.container"]), article + some("sidebar", "comments"))
     return ("<html><body>" + some("notice", "header") + some("menu", "advert", "form") + article
@@ -264,7 +288,7 @@ def made_up_page(r: np.random.Generator) -> str:
 
 
 @lru_cache(4)
-def trained_labeller(pages: int = 900, steps: int = 500, seed: int = 0) -> BlockLabeller:
+def trained_labeller(pages: int = 2500, steps: int = 1100, seed: int = 0) -> BlockLabeller:
     """The labeller, learnt from ``pages`` composed layouts; the same for the same arguments."""
     r = np.random.default_rng(seed)
     learnt = []
