@@ -11,6 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from formcast.sources.tables import table_path
 
+#: Rows computed at once.
+ROWS = 2048
+
 
 def read_columns(spark, data_dir: str, table: str, *columns: str) -> DataFrame:
     """The named columns of a stored table; other columns are never read."""
@@ -43,7 +46,8 @@ def append_columns(df: DataFrame, ddl: str, start: Callable[[], Callable[[pa.Rec
 
     def run(batches):
         compute = start()
-        for batch in batches:
+        # Small parts keep what is made for them small, too.
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
             if batch.num_rows:
                 made = [v if isinstance(v, pa.Array) else pa.array(v, type=t)
                         for v, t in zip(compute(batch), types)]

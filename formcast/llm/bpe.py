@@ -19,8 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from formcast.llm.batches import append_columns
-from formcast.llm.token_counts import MAX_CACHED, slices
+from formcast.llm.token_counts import slices
 
+#: Words whose ids and decoded text a process keeps, about 50 MB.
+MAX_CACHED = 150_000
 # Characters with the Unicode property White_Space, as the inside of a character class.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
