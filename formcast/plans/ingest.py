@@ -37,9 +37,8 @@ SELECT page_id, regexp_replace(html, '<!--|-->', '', 'g') AS html,
 """
 
 
-def stat_page_ingest(spark: SparkSession, data_dir: str, competition: str = MAIN_COMPETITION) -> DataFrame:
-    """Typed player match rows of the main competition from stored match-log pages."""
-    pages = _pages(spark, data_dir, "/matchlogs/")
+def match_log_rows(pages: DataFrame, competition: str = MAIN_COMPETITION) -> DataFrame:
+    """Typed match rows of one competition from match-log pages whose comment markers are gone."""
     rows = pages.select(
         "page_id", H.rows_before_nth_tbody(F.col("html"), 0).alias("_before"),
         F.posexplode(H.table_rows(H.nth_tbody(F.col("html"), 0))).alias("_pos", "_row"))
@@ -57,6 +56,11 @@ def stat_page_ingest(spark: SparkSession, data_dir: str, competition: str = MAIN
         H.cell_double(r, "xg").alias("xg"))
 
 
+def stat_page_ingest(spark: SparkSession, data_dir: str, competition: str = MAIN_COMPETITION) -> DataFrame:
+    """Typed player match rows of the main competition from stored match-log pages."""
+    return match_log_rows(_pages(spark, data_dir, "/matchlogs/"), competition)
+
+
 def html_links(spark: SparkSession, data_dir: str, site: str = SITE) -> DataFrame:
     """Player links of stored squad pages as absolute URLs with their link text."""
     pages = _pages(spark, data_dir, "/squads/")

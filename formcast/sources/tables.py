@@ -56,6 +56,10 @@ STAT_PAGES_DDL = "page_id bigint, url string, fetched_at timestamp_ntz, html str
 
 LOG_PAGES_DDL = "page_id bigint, url string, fetched_at timestamp_ntz, html string"
 
+SITE_INDEX_DDL = "page_id bigint, url string, fetched_at timestamp_ntz, html string"
+
+OUTSIDE_NAMES_DDL = "name_id bigint, season string, name string"
+
 SITE_PLAYERS_DDL = "site_code string, element bigint"
 
 AVAILABILITY_NOTES_DDL = "element bigint, season string, noted_at timestamp_ntz, chance string"
@@ -73,6 +77,8 @@ SCHEMAS = {
     "stat_pages": STAT_PAGES_DDL,
     "value_pages": VALUE_PAGES_DDL,
     "log_pages": LOG_PAGES_DDL,
+    "site_index": SITE_INDEX_DDL,
+    "outside_names": OUTSIDE_NAMES_DDL,
     "site_players": SITE_PLAYERS_DDL,
 }
 
