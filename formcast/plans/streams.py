@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formcast.session import source_tag, storage_dir
 from formcast.sources.tables import table_path
 from formcast.streaming.late_loads import run_late_loads
+from formcast.streaming.player_form import run_player_form
 from formcast.streaming.team_totals import run_team_totals
 
 
@@ -28,6 +29,12 @@ def stream_late_loads(spark: SparkSession, data_dir: str, run_id: str = "current
     return run_late_loads(spark, table_path(data_dir, "gw_rows"), _state(spark, "late_loads", data_dir, run_id))
 
 
+def stream_player_form(spark: SparkSession, data_dir: str, run_id: str = "current") -> DataFrame:
+    """The form with which each player's next match starts, from round rows and later deliveries as one stream."""
+    sources = [table_path(data_dir, name) for name in ("gw_rows", "late_rows")]
+    return run_player_form(spark, sources, _state(spark, "player_form", data_dir, run_id))
+
+
 # Team totals over the latest load of every row, in SQL.
 STREAM_TEAM_TOTALS_SQL = """
 WITH clean AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY element, fixture ORDER BY loaded_at DESC) AS rn
@@ -44,3 +51,17 @@ SELECT season, gw, count(*) AS n_rows,
   count(*) - count(DISTINCT (element, fixture)) AS n_repeat
 FROM gw_rows GROUP BY season, gw
 """
+
+# The form of every player after the latest load of each match, in SQL.
+STREAM_PLAYER_FORM_SQL = """
+WITH loads AS (SELECT *, 0 AS source FROM gw_rows UNION ALL BY NAME SELECT *, 1 AS source FROM late_rows),
+clean AS (SELECT * FROM loads QUALIFY row_number() OVER (PARTITION BY element, fixture ORDER BY loaded_at DESC, source DESC) = 1),
+m AS (SELECT *, row_number() OVER (PARTITION BY element ORDER BY season DESC, gw DESC, kickoff_time DESC, fixture DESC) AS back FROM clean)
+SELECT element, max(season) FILTER (WHERE back = 1) AS season, max(gw) FILTER (WHERE back = 1) AS gw, count(*) AS n_matches,
+  CAST(coalesce(sum(minutes) FILTER (WHERE back <= 1), 0) AS BIGINT) AS minutes_last_1, CAST(coalesce(sum(total_points) FILTER (WHERE back <= 1), 0) AS BIGINT) AS points_last_1,
+  CAST(coalesce(sum(minutes) FILTER (WHERE back <= 5), 0) AS BIGINT) AS minutes_last_5, CAST(coalesce(sum(total_points) FILTER (WHERE back <= 5), 0) AS BIGINT) AS points_last_5,
+  CAST(coalesce(sum(minutes) FILTER (WHERE back <= 20), 0) AS BIGINT) AS minutes_last_20, CAST(coalesce(sum(total_points) FILTER (WHERE back <= 20), 0) AS BIGINT) AS points_last_20,
+  CAST(coalesce(sum(minutes), 0) AS BIGINT) AS minutes_last_all, CAST(coalesce(sum(total_points), 0) AS BIGINT) AS points_last_all,
+  CASE WHEN sum(minutes) > 0 THEN 90.0 * sum(total_points) / sum(minutes) END AS pts_per_90
+FROM m GROUP BY element
+"""
