@@ -25,9 +25,9 @@ def map_for_season(entries: DataFrame, season: str) -> DataFrame:
         F.max_by("target_name", F.col("season").isNotNull()).alias("target_name"))
 
 
-def apply_map(rows: DataFrame, entries: DataFrame, column: str, out: str,
-              season_col: str = "season") -> DataFrame:
-    """Rewrite ``column`` through the season-scoped map; values without an entry stay.
+def look_up(rows: DataFrame, entries: DataFrame, column: str, out: str,
+            season_col: str = "season") -> DataFrame:
+    """Add ``out``, the season-scoped map's entry for ``column``; null where it has none.
 
     Two left joins against the (small) map: by (season, source) for season
     entries and by source for all-season entries; the season entry wins.
@@ -38,7 +38,13 @@ def apply_map(rows: DataFrame, entries: DataFrame, column: str, out: str,
     general = entries.filter(F.col("season").isNull()).select(
         F.col("source_name").alias(column), F.col("target_name").alias("_t_all"))
     joined = rows.join(specific, [season_col, column], "left").join(general, [column], "left")
-    return joined.withColumn(out, F.coalesce("_t_season", "_t_all", F.col(column))).drop("_t_season", "_t_all")
+    return joined.withColumn(out, F.coalesce("_t_season", "_t_all")).drop("_t_season", "_t_all")
+
+
+def apply_map(rows: DataFrame, entries: DataFrame, column: str, out: str,
+              season_col: str = "season") -> DataFrame:
+    """Rewrite ``column`` through the season-scoped map; values without an entry stay."""
+    return look_up(rows, entries, column, out, season_col).withColumn(out, F.coalesce(out, column))
 
 
 def unmatched(names: DataFrame, reference: DataFrame, name_col: str, ref_col: str,

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.functions.text import availability as _availability, full_name
-from formcast.operators.names import apply_map, best_match, effective_map, map_for_season, unmatched
+from formcast.operators.names import apply_map, best_match, effective_map, look_up, map_for_season, unmatched
 from formcast.operators.panel import PANEL_KEY
+from formcast.operators.similar_names import most_similar
 from formcast.plans.common import CLEAN_PANEL_SQL, panel, rounds
+from formcast.session import materialize, source_tag, storage_dir
+from formcast.sources.files import read_stored, write_table
 from formcast.sources.tables import read_table
 
 
@@ -82,6 +85,28 @@ SELECT season, player, name AS best, score FROM (
 """
 
 
+def outside_name_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The squad name that each player name of an outside site stands for, stored for later loads.
+
+    An equal squad name comes first, then a hand-kept entry, then the most similar squad name of the
+    season, whatever its word order or case.  ``method`` tells which; only similar names have a score.
+    """
+    names = read_table(spark, data_dir, "outside_names").select("season", "name").distinct()
+    squad = read_table(spark, data_dir, "squad_players").select(
+        "season", full_name(F.col("first_name"), F.col("second_name")).alias("full_name")).distinct()
+    entries = effective_map(read_table(spark, data_dir, "name_links"), "player")
+    equal = squad.select("season", F.col("full_name").alias("name"), F.col("full_name").alias("equal"))
+    known = materialize(look_up(names.join(equal, ["season", "name"], "left"), entries, "name", "entry"))
+    similar = most_similar(known.where("equal is null and entry is null"), squad, "season", "name", "full_name")
+    method = (F.when(F.col("equal").isNotNull(), "exact").when(F.col("entry").isNotNull(), "map")
+              .when(F.col("target").isNotNull(), "similar"))
+    result = known.join(similar, ["season", "name"], "left").select(
+        "season", "name", F.coalesce("equal", "entry", "target").alias("target"), method.alias("method"), "score")
+    path = storage_dir(spark, "outside_name_map", source_tag(data_dir))
+    write_table(result, path)
+    return read_stored(spark, path, result.schema)
+
+
 def apply_name_map(spark: SparkSession, data_dir: str, kind: str = "player") -> DataFrame:
     """Panel player names rewritten through the season-scoped name map."""
     entries = effective_map(read_table(spark, data_dir, "name_links"), kind)
