@@ -51,6 +51,13 @@ def before_origin(season: str, gw: int) -> Column:
     )
 
 
+def moment(season, gw):
+    """A round as a number that grows with time, from columns or plain values."""
+    if isinstance(season, str):
+        return int(season) * 100 + gw
+    return season.cast("int") * 100 + gw
+
+
 def horizon_end(gw: int, length: int) -> int:
     return min(gw + length - 1, LAST_ROUND)
 
