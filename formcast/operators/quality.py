@@ -11,11 +11,15 @@ def duplicate_key_groups(rows: DataFrame, key: list[str], entity: str = "element
     """Groups of rows sharing ``key`` with more than one row.
 
     Reports ``n_rows``, ``n_distinct`` (distinct full rows, nulls equal) and
-    ``n_elements`` (distinct ``entity``).  Three aggregation levels, each with
-    map-side partial aggregation, so a hot key is reduced before it shuffles.
+    ``n_elements`` (distinct ``entity``).  The other columns enter as a digest of
+    128 bits, so full rows are never shuffled.  Three aggregation levels, each with
+    map-side partial aggregation, reduce a hot key before it shuffles.
     """
     others = [c for c in rows.columns if c not in key and c != entity]
-    per_row = rows.groupBy(*key, entity, *others).agg(F.count(F.lit(1)).alias("_c"))
+    # Hashes pass over nulls, so which columns are null counts as well.
+    nulls = F.concat(F.lit(""), *[F.when(F.col(c).isNull(), "1").otherwise("0") for c in others])
+    digests = [F.xxhash64(F.lit(k), nulls, *others).alias(f"_h{k}") for k in (1, 2)]
+    per_row = rows.select(*key, entity, *digests).groupBy(*key, entity, "_h1", "_h2").agg(F.count(F.lit(1)).alias("_c"))
     per_entity = per_row.groupBy(*key, entity).agg(
         F.sum("_c").alias("_c"), F.count(F.lit(1)).alias("_d"))
     per_key = per_entity.groupBy(*key).agg(
