@@ -44,7 +44,9 @@ def look_up(rows: DataFrame, entries: DataFrame, column: str, out: str,
 def apply_map(rows: DataFrame, entries: DataFrame, column: str, out: str,
               season_col: str = "season") -> DataFrame:
     """Rewrite ``column`` through the season-scoped map; values without an entry stay."""
-    return look_up(rows, entries, column, out, season_col).withColumn(out, F.coalesce(out, column))
+    # ``out`` may be ``column`` itself, so the entry is held apart until both are compared.
+    found = look_up(rows, entries, column, "_entry", season_col)
+    return found.withColumn(out, F.coalesce("_entry", column)).drop("_entry")
 
 
 def unmatched(names: DataFrame, reference: DataFrame, name_col: str, ref_col: str,

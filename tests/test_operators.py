@@ -14,7 +14,7 @@ from formcast.operators.baseline import LEAGUE_RATE, origin_rows, predict_rows,
 from formcast.operators.encoding import label_dictionary, ordered_code
 from formcast.operators.fixtures import number_in_calendar
 from formcast.operators.lags import team_lag_table, team_match_totals, with_player_lags
-from formcast.operators.names import best_match, effective_map, grid_pairs, map_for_season, similarity
+from formcast.operators.names import apply_map, best_match, effective_map, grid_pairs, map_for_season, similarity
 from formcast.operators.panel import clean_panel
 from formcast.operators.quality import column_profile, duplicate_key_groups, patch_rows
 from formcast.operators.sequences import last_windows, sliding_windows
@@ -312,3 +312,9 @@ def test_frozen_at_origin_takes_first_row_even_when_its_values_are_null(spark):
     assert all(got[(1, f)] == (None, 11) for f in (10, 11, 12, 13))
     assert got[(2, 20)] is None
     assert got[(3, 30)] == (2, 31) and got[(3, 31)] == (2, 31)
+
+
+def test_map_may_rewrite_a_column_in_place(spark):
+    rows = spark.createDataFrame([("2122", "Ashby"), ("2122", "Brack")], "season string, club string")
+    entries = spark.createDataFrame([(None, "Ashby", "Ashby Town")], "season string, source_name string, target_name string")
+    assert sorted(r.club for r in apply_map(rows, entries, "club", "club").collect()) == ["Ashby Town", "Brack"]
