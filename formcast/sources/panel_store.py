@@ -17,6 +17,8 @@ from formcast.session import materialize
 from formcast.sources.files import path_exists, read_stored, write_partitions
 
 PARTS = ["season", "gw"]
+#: So many keys of a delivery at most are copied to every executor; with more, the stored rows are shuffled to meet them.
+COPIED_KEYS = 4_000_000
 
 
 def with_marks(rows: DataFrame, parts: DataFrame) -> DataFrame:
@@ -44,6 +46,12 @@ def latest(rows: DataFrame, *first: str) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(spec)).where("_rank = 1").drop("_rank", *first)
 
 
+def keys_of(loads: DataFrame) -> DataFrame:
+    """The matches and players of a delivery, to be looked up in the much larger panel without shuffling that."""
+    keys = materialize(loads.select(*PANEL_KEY).distinct())
+    return F.broadcast(keys) if keys.count() <= COPIED_KEYS else keys
+
+
 def merge_loads(spark: SparkSession, loads: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Bring the stored panel up to date with new rows and return what the touched rounds hold now, and these rounds.
 
@@ -52,14 +60,17 @@ def merge_loads(spark: SparkSession, loads: DataFrame, path: str) -> tuple[DataF
     """
     loads = materialize(latest(loads))
     touched = loads.select(*PARTS).distinct()
-    merged = loads
-    if path_exists(spark, path):
-        stored = read_panel(spark, path, loads.schema)
-        held = stored.select(*PANEL_KEY, *PARTS).join(loads.select(*PANEL_KEY), list(PANEL_KEY), "left_semi")
-        # At most one row per season and round of the calendar: a bounded broadcast.
-        touched = materialize(touched.unionByName(held.select(*PARTS)).distinct())
-        old = stored.join(F.broadcast(touched), PARTS, "left_semi")
-        # Stored apart before the partitions that it was read from are replaced.
-        merged = materialize(latest(old.withColumn("_new", F.lit(0)).unionByName(loads.withColumn("_new", F.lit(1))), "_new"))
-    write_partitions(with_marks(merged, touched), path, PARTS)
-    return merged, touched
+    if not path_exists(spark, path):
+        write_partitions(loads, path, PARTS)
+        return loads, touched
+    key, keys, stored = list(PANEL_KEY), keys_of(loads), read_panel(spark, path, loads.schema)
+    held = materialize(stored.join(keys, key, "left_semi"))
+    # At most one row per season and round of the calendar: a bounded broadcast.
+    touched = F.broadcast(materialize(touched.unionByName(held.select(*PARTS)).distinct()))
+    # Only rows that come again are compared; the others of their rounds are stored as they were.
+    newest = latest(held.withColumn("_new", F.lit(0)).unionByName(loads.withColumn("_new", F.lit(1))), "_new")
+    others = stored.join(touched, PARTS, "left_semi").join(keys, key, "left_anti")
+    # Every touched round gets its mark, so that it is replaced also when it ends up empty.
+    # Spark replaces the partitions once all of them are written, so they can be read until then.
+    write_partitions(others.unionByName(newest).unionByName(touched, allowMissingColumns=True), path, PARTS)
+    return read_panel(spark, path, loads.schema).join(touched, PARTS, "left_semi"), touched

@@ -10,6 +10,7 @@ import pytest
 from formcast.operators.panel import clean_panel
 from formcast.plans.streams import stream_team_totals
 from formcast.plans.weekly import refresh_panel
+from formcast.sources import panel_store
 from formcast.sources.panel_store import merge_loads, read_panel
 from formcast.sources.tables import schema_of
 
@@ -65,3 +66,11 @@ def test_streamed_totals_follow_a_moved_match(spark, tmp_path):
         load(spark, rows).coalesce(1).write.mode("append").parquet(table)
         got = stream_team_totals(spark, str(tmp_path), "moved")
     assert {(r.gw, r.points, r.n_players) for r in got.collect()} == {(2, 9, 1), (4, 8, 2), (5, 12, 2), (6, 7, 1)}
+
+
+def test_merge_compares_only_rows_that_come_again(spark, tmp_path, monkeypatch):
+    path, compared, pick = os.path.join(tmp_path, "panel"), [], panel_store.latest
+    merge_loads(spark, load(spark, FIRST), path)
+    monkeypatch.setattr(panel_store, "latest", lambda rows, *first: compared.append(rows.count()) or pick(rows, *first))
+    merge_loads(spark, load(spark, [(1, 13, 5, 9, 5)]), path)
+    assert compared == [1, 2] and (1, 13, 5, 9) in stored(spark, path) and (1, 12, 5, 7) in stored(spark, path)
