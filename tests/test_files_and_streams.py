@@ -75,6 +75,14 @@ def test_partition_overwrite_is_idempotent(spark):
     assert sorted((r.x, r.gw) for r in out.collect()) == [(1, 1), (2, 2)]
 
 
+def test_rows_that_stand_together_are_not_shuffled(spark):
+    path = os.path.join(scratch(), "t")
+    df = spark.range(8, numPartitions=2).selectExpr("id as x", "'2122' as season", "1 as gw")
+    write_partitions(df, path, ["season", "gw"], "parquet", True)
+    # A shuffle would have brought both parts into one file.
+    assert len(read_stored(spark, path, df.schema).inputFiles()) == 2 and read_stored(spark, path, df.schema).count() == 8
+
+
 def stage_loads(spark, data_dir, n_files):
     """Split the round rows into files by load time, oldest first, as they would arrive."""
     rows = read_table(spark, data_dir, "gw_rows")
