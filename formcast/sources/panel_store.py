@@ -43,7 +43,8 @@ def replace_panel(panel: DataFrame, path: str) -> None:
 def latest(rows: DataFrame, *first: str) -> DataFrame:
     """One row per match and player: the latest load, of equal ones the one with the larger ``first``."""
     spec = Window.partitionBy(*PANEL_KEY).orderBy(F.desc("loaded_at"), *map(F.desc, first))
-    return rows.withColumn("_rank", F.row_number().over(spec)).where("_rank = 1").drop("_rank", *first)
+    # Dealt out first: else each task sorts all that it read before it passes rows on.
+    return rows.repartition(*PANEL_KEY).withColumn("_rank", F.row_number().over(spec)).where("_rank = 1").drop("_rank", *first)
 
 
 def keys_of(loads: DataFrame) -> DataFrame:

@@ -74,3 +74,8 @@ def test_merge_compares_only_rows_that_come_again(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(panel_store, "latest", lambda rows, *first: compared.append(rows.count()) or pick(rows, *first))
     merge_loads(spark, load(spark, [(1, 13, 5, 9, 5)]), path)
     assert compared == [1, 2] and (1, 13, 5, 9) in stored(spark, path) and (1, 12, 5, 7) in stored(spark, path)
+
+
+def test_rows_are_dealt_out_before_they_are_sorted(spark):
+    plan = panel_store.latest(load(spark, FIRST))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
