@@ -60,18 +60,29 @@ class Candidates:
 
     def __init__(self, names: list[str], split: list[list[str]]):
         self.names, self.split = names, split
-        self.counts = [character_counts(split), character_counts([sorted(set(w)) for w in split])]
+        # One line for every slot, so that all names are compared at once.
+        self.counts = [np.ascontiguousarray(character_counts(w).T) for w in (split, [sorted(set(w)) for w in split])]
+        self.lengths = [c.sum(0) for c in self.counts]
+        self.having: dict[str, list[int]] = {}
+        for k, own in enumerate(split):
+            for word in set(own):
+                self.having.setdefault(word, []).append(k)
 
     def best(self, name: list[str]) -> tuple[float, str]:
         """The highest similarity and its candidate, of equal ones the smaller text."""
-        bound = np.zeros(len(self.names))
-        for counts, own in zip(self.counts, (name, sorted(set(name)))):
-            own = character_counts([own])
-            total = np.maximum(counts.sum(1) + own.sum(), 1)
-            bound = np.maximum(bound, 2 * np.minimum(counts, own).sum(1) / total)
-        # A shared word alone can make two names alike, however long the rest is.
-        mine = set(name)
-        bound[[k for k, w in enumerate(self.split) if not mine.isdisjoint(w)]] = 1
+        bound, distinct = np.zeros(len(self.names)), sorted(set(name))
+        for counts, lengths, own, weight in zip(self.counts, self.lengths, (name, distinct), (1, REORDERED)):
+            own = character_counts([own])[0]
+            slots = np.flatnonzero(own)
+            common = np.minimum(counts[slots], own[slots, None]).sum(0)
+            bound = np.maximum(bound, weight * 2 * common / np.maximum(lengths + own.sum(), 1))
+        # Shared words alone, which begin both texts, can make two names more alike than all their characters do.
+        shared = np.zeros(len(self.names))
+        for word in distinct:
+            shared[self.having.get(word, [])] += len(word) + 1
+        shared = np.maximum(shared - 1, 0)
+        shorter = np.minimum(self.lengths[1], len(" ".join(distinct)))
+        bound = np.maximum(bound, REORDERED * 2 * shared / np.maximum(shared + shorter, 1))
         best = (-1.0, "")
         for k in np.argsort(-bound, kind="stable"):
             if bound[k] < best[0] - 1e-9:

@@ -11,6 +11,7 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from formcast.operators import similar_names
 from formcast.operators.similar_names import common_length, most_similar
 from formcast.plans.names import NAME_MAP_BUILD_SQL, outside_name_map
 from formcast.session import source_tag, storage_dir
@@ -77,3 +78,10 @@ def test_blocks_ties_and_odd_names(spark):
         got = most_similar(names, known, "scope", "name", "full", block).collect()
         assert len(got) == len(want)
         assert {(r.name, round(-r.score, 9), r.target) for r in got} == {(n, round(s, 9), c) for n, s, c in want}
+
+
+def test_a_shared_word_does_not_force_a_full_comparison(monkeypatch):
+    names = ["ana silva", *[f"ana {c * 12}" for c in "bcdefghjkm"]]
+    group, compared, full = similar_names.Candidates(names, [n.split() for n in names]), [], similar_names.similarity
+    monkeypatch.setattr(similar_names, "similarity", lambda a, b: compared.append(b) or full(a, b))
+    assert group.best(["ana", "silva"]) == (1.0, "ana silva") and len(compared) == 1
