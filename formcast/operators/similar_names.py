@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formcast.session import stored_small
+from formcast.operators.names import best_in_blocks
 
 #: Weight of the comparisons that ignore the order of words.
 REORDERED = 0.95
@@ -105,29 +105,15 @@ def most_similar(names: DataFrame, candidates: DataFrame, scope: str, name: str,
                  block: int = BLOCK) -> DataFrame:
     """(scope, name, target, score): for each distinct name the most similar candidate of its scope.
 
-    Names whose scope has no candidate are left out.  Both sides of a scope are cut into blocks of about
-    ``block``, and every block of names meets every block of candidates once: pairs never become rows,
-    and no task holds a whole scope.
+    Names whose scope has no candidate are left out.  See :func:`best_in_blocks`.
     """
     split = lambda text: F.coalesce(words(F.col(text)), F.array().cast("array<string>")).alias("words")
-    known = candidates.select(scope, F.col(candidate).alias("target")).where("target is not null").distinct()
-    asked = names.select(scope, name).distinct()
-    blocks = lambda rows, out: rows.groupBy(scope).agg(F.ceil(F.count("*") / block).cast("int").alias(out))
-    # One row for each scope that has both names and candidates.
-    grid = stored_small(blocks(asked, "n_across").join(blocks(known, "n_down"), scope))
-    place = lambda text, n: F.pmod(F.xxhash64(text), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    asked = asked.join(grid, scope).select(scope, name, split(name), place(name, "n_across").alias("across"), every("n_down").alias("down"))
-    known = known.join(grid, scope).select(scope, "target", split("target"), place("target", "n_down").alias("down"),
-                                           every("n_across").alias("across"))
-
-    def compare(key, asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        group = Candidates(known["target"].tolist(), [list(w) for w in known["words"]])
-        found = [(key[0], text, *group.best(list(own))) for text, own in zip(asked[name], asked["words"]) if len(known)]
-        return pd.DataFrame(found, columns=[scope, name, "score", "target"])
-
-    kinds, cell = dict(names.dtypes), [scope, "across", "down"]
-    scored = asked.groupBy(*cell).cogroup(known.groupBy(*cell)).applyInPandas(
-        compare, f"{scope} {kinds[scope]}, {name} {kinds[name]}, score double, target string")
-    best = scored.groupBy(scope, name).agg(F.min(F.struct((-F.col("score")).alias("less"), "target")).alias("best"))
-    return best.select(scope, name, "best.target", (-F.col("best.less")).alias("score"))
+    known = candidates.select(scope, F.col(candidate).alias("_target"), split(candidate)).where("_target is not null").distinct()
+    asked = names.select(scope, F.col(name).alias("_name"), split(name)).distinct()
+
+    def compare(asked: pd.DataFrame, known: pd.DataFrame) -> list[tuple[float, str]]:
+        group = Candidates(known["_target"].tolist(), [list(w) for w in known["words"]])
+        return [group.best(list(own)) for own in asked["words"]]
+
+    return best_in_blocks(asked, known, [scope], compare, block).select(
+        scope, F.col("_name").alias(name), F.col("_target").alias("target"), "score")

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from formcast.functions import html as H
 from formcast.functions.text import availability, match_key, money_millions, season_code
+from formcast.operators import names
 from formcast.operators.baseline import LEAGUE_RATE, origin_rows, predict_rows, with_baseline_inputs
 from formcast.operators.encoding import label_dictionary, ordered_code
 from formcast.operators.fixtures import number_in_calendar
@@ -198,6 +201,35 @@ def test_best_match_equals_brute_force(spark, buckets):
     assert sims.first().s == 1.0
 
 
+@pytest.mark.parametrize("longest", [3, 12, 64, 90])
+def test_texts_compared_together_equal_one_by_one(longest):
+    draw = random.Random(longest)
+    text = lambda: "".join(draw.choices("abC é", k=draw.randint(0, longest)))
+    texts = sorted({text() for _ in range(60)})
+    asked = [text() for _ in range(20)] + ["", "x" * longest, None]
+    score = lambda a, b: 1 - levenshtein(a, b) / max(len(a), len(b), 1)
+    want = [(None, min(texts)) if a is None else min(((score(a, b), b) for b in texts), key=lambda x: (-x[0], x[1])) for a in asked]
+    assert names.most_similar_texts(asked, texts) == want
+
+
+def test_names_that_cannot_win_are_not_compared(monkeypatch):
+    """Every text shares three letters in a row with the name; the names are made up."""
+    texts = ["Ann Lee", *("Ann" + c * n for c in "bcdfghijkm" for n in range(10, 30))]
+    compared, full = [], names.Texts.distances
+    monkeypatch.setattr(names.Texts, "distances", lambda self, asked, text, name: compared.extend(text) or full(self, asked, text, name))
+    assert names.most_similar_texts(["Ann Lee "], texts) == [(0.875, "Ann Lee")]
+    assert len(compared) == names.FIRST + 1
+
+
+def test_small_tables_are_compared_by_many_tasks(spark):
+    rows = spark.createDataFrame([(str(s), f"name {n}") for s in range(40) for n in range(3)], "season string, player string")
+    found = best_match(rows, rows, ["season"], "player", "player", buckets=2)
+    assert found.where("best = player and score = 1").count() == 120
+    cells = names.best_in_blocks(*(rows.select("season", F.col("player").alias(c)) for c in ("_name", "_target")), ["season"],
+                                 lambda asked, known: [(float(TaskContext.get().partitionId()), "x")] * len(asked))
+    assert len({r.score for r in cells.collect()}) > 1
+
+
 def test_effective_map_rules(spark):
     links = spark.createDataFrame([
         ("player", None, "a", "A1", ts(1)), ("player", None, "a", "A2", ts(2)),
